@@ -30,7 +30,7 @@ def multi_coordinator_projects(df: DataFrame, keys: Sequence[str] = ("proj_rcn",
 def rows_of_keys(df: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Every row of ``df`` whose key is in ``keys`` (a semi join; repeats kept)."""
     k = keys.select(*on).distinct()
-    return df.join(k, list(on), "left_semi")
+    return df.join(k, list(on), "left_semi").select(*df.columns)
 
 
 def missing_amount_breakdown(df: DataFrame, column: str = "ec_contr", by: Sequence[str] = ("framework", "role")) -> DataFrame:
