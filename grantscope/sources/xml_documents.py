@@ -56,7 +56,7 @@ _ENDS_WITH_ROOT = r"(</([A-Za-z_][-\w.]*:)?project\s*>|<([A-Za-z_][-\w.]*:)?proj
 
 def read_xml_folder(spark: SparkSession, path: str, source: str) -> DataFrame:
     """One row per file of a folder: its name, the given source tag and the whole text."""
-    return spark.read.option("wholetext", True).text(path).select(
+    return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.lit(source).alias("source"),
         F.col("value").alias("body"),
