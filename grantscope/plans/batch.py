@@ -345,3 +345,24 @@ def import_project_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     from grantscope.session import run_folder
 
     return import_xml_snapshot(spark, data_dir, run_folder(spark, "import_project_xml"))["rows"]
+
+
+# Matching organisations
+
+
+def activity_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from grantscope.operators.matching import fill_activity_types
+
+    return fill_activity_types(inputs.participants(spark, data_dir))
+
+
+def organisation_alias_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    from grantscope.operators.matching import alias_candidates
+
+    return alias_candidates(inputs.participants(spark, data_dir), inputs.aliases(spark, data_dir))
+
+
+def xml_csv_org_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    from grantscope.operators.matching import org_crosswalk
+
+    return org_crosswalk(inputs.xml_rows(spark, data_dir), inputs.participants(spark, data_dir))
