@@ -105,3 +105,17 @@ def write_semicolon_csv(text_df: DataFrame, path: str) -> None:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
+
+
+# The country code list as exported: header names and the policy of no missing-value tokens.
+COUNTRY_CODE_FIELDS = {
+    "euCode": ("eu_code", "string"),
+    "isoCode": ("iso_code", "string"),
+    "name": ("name", "string"),
+    "language": ("language", "string"),
+}
+
+
+def read_country_codes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The country code list from ';' CSV, which may start with a byte-order mark."""
+    return read_typed_csv(spark, path, COUNTRY_CODE_FIELDS, null_tokens=())
