@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.session import ensure_checkpoint_dir
+from grantscope.session import ensure_checkpoint_dir, reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -44,8 +44,8 @@ def connected_components(curated: DataFrame, checkpoint_every: int = 4) -> DataF
     """
     spark = curated.sparkSession
     ensure_checkpoint_dir(spark)
-    m = memberships(curated).checkpoint()
-    labels = vertices(curated).select("part_id", F.col("part_id").alias("label")).checkpoint()
+    m = reliable_checkpoint(memberships(curated))
+    labels = reliable_checkpoint(vertices(curated).select("part_id", F.col("part_id").alias("label")))
     step = 0
     cached = None
     while True:
@@ -56,7 +56,7 @@ def connected_components(curated: DataFrame, checkpoint_every: int = 4) -> DataF
             "part_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
             (F.col("offer") < F.col("label")).alias("_changed"),
         )
-        new = new.checkpoint() if step % checkpoint_every == 0 else new.cache()
+        new = reliable_checkpoint(new) if step % checkpoint_every == 0 else new.cache()
         changed = new.filter("_changed").limit(1).count()
         if cached is not None:
             cached.unpersist()
@@ -79,58 +79,57 @@ def weighted_pagerank(
 
     With ``x(u) = rank(u) / W(u)`` and ``S(p)`` the sum of ``x`` over project ``p``, the weighted
     inflow of ``v`` is the sum over its projects of ``S(p) - x(v)``; ``W(u)``, the total edge
-    weight of ``u``, is the sum over its projects of (project size - 1).  Vertices without edges
-    spread their rank evenly.  They all hold the same rank, so their total follows a scalar
-    recurrence and needs no Spark action.  Every ``check_every`` iterations the ranks are
-    checkpointed (cutting the lineage) and the largest relative change is tested against
-    ``tolerance``.
+    weight of ``u``, is the sum over its projects of (project size - 1).  Each membership row
+    carries ``W`` of its organisation, so one iteration is a join with the ranks, an aggregation
+    per project, a join back and an aggregation per organisation.  Vertices without edges hold
+    equal ranks, so their total follows a scalar recurrence.  Every ``check_every`` iterations
+    the ranks are checkpointed (cutting the lineage) and the largest relative change is tested
+    against ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.
     """
-    spark = curated.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = memberships(curated).checkpoint()
+    m = memberships(curated)
     sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
-    degree = (
-        m.join(sizes, "proj_rcn").groupBy("part_id")
-        .agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("n_proj"))
-    )
-    v = vertices(curated).join(degree, "part_id", "left").select(
-        "part_id", F.coalesce("w_total", F.lit(0)).alias("w_total"), F.coalesce("n_proj", F.lit(0)).alias("n_proj")
-    ).checkpoint()
-    counts = v.agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("w_total") == 0).alias("n_isolated")).first()
-    n, n_isolated = counts["n"], counts["n_isolated"]
+    weight = m.join(sizes, "proj_rcn").groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"))
+    mw = reliable_checkpoint(m.join(weight, "part_id").select("proj_rcn", "part_id", "w_total"))
+    stats = mw.groupBy("part_id").agg(F.max("w_total").alias("w")).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("w") == 0).alias("n_isolated"), F.sum("w").alias("total")
+    ).first()
+    n, n_isolated = stats["n"], stats["n_isolated"]
     if n == 0:
-        return v.select("part_id", F.lit(0.0).alias("rank"))
-    ranks = v.withColumn("rank", F.lit(1.0 / n))
-    isolated_rank = 1.0 / n
+        return mw.select("part_id", F.lit(0.0).alias("rank"))
+    # Start from the weighted-degree distribution mixed with the teleport term.
+    connected_share = (n - n_isolated) / n
+    isolated_rank = (1 - damping) / n + (damping * (1 - connected_share) / n_isolated if n_isolated else 0.0)
+    start = F.lit((1 - damping) / n) + F.lit(damping * connected_share) * F.col("w_total") / F.lit(float(stats["total"] or 1))
+    ranks = mw.select("part_id", "w_total").distinct().select(
+        "part_id", F.when(F.col("w_total") > 0, start).otherwise(F.lit(isolated_rank)).alias("rank")
+    )
     pending: list[DataFrame] = []
     for step in range(1, max_iterations + 1):
         dangling = n_isolated * isolated_rank
-        x = ranks.select("part_id", F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(0.0).alias("x"))
-        s = m.join(x, "part_id").groupBy("proj_rcn").agg(F.sum("x").alias("s"))
-        inflow = m.join(s, "proj_rcn").groupBy("part_id").agg(F.sum("s").alias("s_sum"))
-        x_self = F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(0.0)
-        new_rank = F.lit((1 - damping) / n) + F.lit(damping) * (
-            F.coalesce("s_sum", F.lit(0.0)) - F.col("n_proj") * x_self + F.lit(dangling / n)
+        mx = mw.join(ranks, "part_id").select(
+            "proj_rcn", "part_id",
+            F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(F.lit(0.0)).alias("x"),
         )
-        new = ranks.join(inflow, "part_id", "left").select(
-            "part_id", "w_total", "n_proj", new_rank.alias("rank"), F.col("rank").alias("_old")
+        s = mx.groupBy("proj_rcn").agg(F.sum("x").alias("s"))
+        inflow = mx.join(s, "proj_rcn").groupBy("part_id").agg(F.sum(F.col("s") - F.col("x")).alias("c"))
+        new = inflow.select(
+            "part_id", (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank")
         )
         isolated_rank = (1 - damping) / n + damping * dangling / n
         if step % check_every == 0 or step == max_iterations:
-            new = new.checkpoint()
+            compared = reliable_checkpoint(new.join(ranks.select("part_id", F.col("rank").alias("_old")), "part_id"))
             for df in pending:
                 df.unpersist()
             pending = []
-            delta = new.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+            delta = compared.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
             log.info("pagerank iteration %d: largest relative change %s", step, delta)
-            ranks = new.drop("_old")
+            ranks = compared.drop("_old")
             if delta is None or delta < tolerance:
                 break
         else:
-            # Persisted so that the next iteration, which reads it twice, computes it once.
-            new = new.persist()
-            pending.append(new)
-            ranks = new.drop("_old")
+            # Persisted so that the next iteration computes it once.
+            ranks = new.persist()
+            pending.append(ranks)
     else:
         log.warning("pagerank stopped after %d iterations without reaching %g", max_iterations, tolerance)
     return ranks.select("part_id", "rank")

@@ -51,3 +51,18 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the checkpoint folder and return a DataFrame reading it back.
+
+    The frame is persisted while the checkpoint is written, so its lineage is computed once
+    rather than once for the count and again for the write.  The returned frame keeps the
+    partitioning of ``df`` and starts a fresh lineage, which survives lost executors.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    df = df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
