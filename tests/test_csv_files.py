@@ -12,6 +12,7 @@ from grantscope.functions.parsing import EMPTY_ONLY, EMPTY_OR_NA
 from grantscope.plans import batch
 from grantscope.sources.csv_files import read_semicolon_csv, read_typed_csv, render_export, write_semicolon_csv
 
+# Made-up rows for the test: one per quoting and missing-value case.
 FIELDS = {"id": ("id", "bigint"), "txt": ("txt", "string"), "amt": ("amt", "decimal")}
 LINES = [
     "id;txt;amt",
