@@ -30,6 +30,20 @@ projects AS (
     content_update
   FROM proj_text
 ),
+newest_projects AS (
+  -- One row per project: newest content_update first; rows tied on it are ordered by the
+  -- remaining columns in table order, largest first and missing values lowest.
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+      PARTITION BY proj_rcn
+      ORDER BY content_update DESC NULLS LAST, framework DESC NULLS LAST, proj_id DESC NULLS LAST,
+        acronym DESC NULLS LAST, status DESC NULLS LAST, programme DESC NULLS LAST,
+        topics DESC NULLS LAST, title DESC NULLS LAST, start_date DESC NULLS LAST,
+        end_date DESC NULLS LAST, total_cost DESC NULLS LAST, ec_max_contr DESC NULLS LAST,
+        "call" DESC NULLS LAST, funding_scheme DESC NULLS LAST
+    ) AS rn FROM projects
+  ) WHERE rn = 1
+),
 part_text AS (
   SELECT *,
     trim(role, ' ' || chr(9) || chr(10) || chr(13) || chr(12) || chr(11)) AS t_role,

@@ -1 +1 @@
-SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY proj_rcn ORDER BY content_update DESC) AS rn FROM projects) WHERE rn = 1
+SELECT * FROM newest_projects

@@ -1,2 +1 @@
-cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY proj_rcn ORDER BY content_update DESC) AS rn FROM projects) WHERE rn = 1)
-SELECT proj_rcn, framework, start_date, end_date FROM cur WHERE end_date < start_date
+SELECT proj_rcn, framework, start_date, end_date FROM newest_projects WHERE end_date < start_date
