@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.session import ensure_checkpoint_dir, reliable_checkpoint
+from grantscope.session import BucketedTables, ensure_checkpoint_dir, reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -78,58 +78,79 @@ def weighted_pagerank(
     """PageRank with edge weight = shared projects, computed without materialising edges.
 
     With ``x(u) = rank(u) / W(u)`` and ``S(p)`` the sum of ``x`` over project ``p``, the weighted
-    inflow of ``v`` is the sum over its projects of ``S(p) - x(v)``; ``W(u)``, the total edge
-    weight of ``u``, is the sum over its projects of (project size - 1).  Each membership row
-    carries ``W`` of its organisation, so one iteration is a join with the ranks, an aggregation
-    per project, a join back and an aggregation per organisation.  Vertices without edges hold
-    equal ranks, so their total follows a scalar recurrence.  Every ``check_every`` iterations
-    the ranks are checkpointed (cutting the lineage) and the largest relative change is tested
-    against ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.
+    inflow of ``v`` is ``T(v) - k(v) * x(v)``, where ``T(v)`` sums ``S`` over the ``k(v)`` shared
+    projects of ``v``; ``W(u)``, the total edge weight of ``u``, is the sum over its projects of
+    (project size - 1).  Projects with a single organisation carry no edge and are left out.
+
+    The memberships are stored twice, bucketed by organisation and by project, and every
+    iteration's ranks are stored bucketed by organisation.  An iteration then moves only partial
+    sums: one shuffle to projects and one back to organisations; the membership rows stay where
+    they are written.  Storing each iteration cuts the lineage, so a lost executor costs at most
+    one iteration.  Vertices without edges hold equal ranks, so their total follows a scalar
+    recurrence.  Every ``check_every`` iterations the largest relative change is tested against
+    ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.
     """
-    m = memberships(curated)
-    sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
-    weight = m.join(sizes, "proj_rcn").groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"))
-    mw = reliable_checkpoint(m.join(weight, "part_id").select("proj_rcn", "part_id", "w_total"))
-    stats = mw.groupBy("part_id").agg(F.max("w_total").alias("w")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if(F.col("w") == 0).alias("n_isolated"), F.sum("w").alias("total")
-    ).first()
-    n, n_isolated = stats["n"], stats["n_isolated"]
-    if n == 0:
-        return mw.select("part_id", F.lit(0.0).alias("rank"))
-    # Start from the weighted-degree distribution mixed with the teleport term.
-    connected_share = (n - n_isolated) / n
-    isolated_rank = (1 - damping) / n + (damping * (1 - connected_share) / n_isolated if n_isolated else 0.0)
-    start = F.lit((1 - damping) / n) + F.lit(damping * connected_share) * F.col("w_total") / F.lit(float(stats["total"] or 1))
-    ranks = mw.select("part_id", "w_total").distinct().select(
-        "part_id", F.when(F.col("w_total") > 0, start).otherwise(F.lit(isolated_rank)).alias("rank")
-    )
-    pending: list[DataFrame] = []
-    for step in range(1, max_iterations + 1):
-        dangling = n_isolated * isolated_rank
-        mx = mw.join(ranks, "part_id").select(
-            "proj_rcn", "part_id",
-            F.when(F.col("w_total") > 0, F.col("rank") / F.col("w_total")).otherwise(F.lit(0.0)).alias("x"),
+    if max_iterations < 1:
+        raise ValueError("max_iterations must be at least 1")
+    spark = curated.sparkSession
+    tables = BucketedTables(spark, "pagerank")
+    try:
+        m = memberships(curated)
+        sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
+        linked = reliable_checkpoint(
+            m.join(sizes.filter(F.col("_k") > 1), "proj_rcn").select("proj_rcn", "part_id", "_k")
         )
-        s = mx.groupBy("proj_rcn").agg(F.sum("x").alias("s"))
-        inflow = mx.join(s, "proj_rcn").groupBy("part_id").agg(F.sum(F.col("s") - F.col("x")).alias("c"))
-        new = inflow.select(
-            "part_id", (F.lit((1 - damping) / n) + F.lit(damping) * (F.col("c") + F.lit(dangling / n))).alias("rank")
+        by_org = tables.write(linked.select("part_id", "proj_rcn"), "part_id", "by-organisation")
+        by_project = tables.write(linked.select("proj_rcn", "part_id"), "proj_rcn", "by-project")
+        weights = tables.write(
+            linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
+            "part_id", "weights",
         )
-        isolated_rank = (1 - damping) / n + damping * dangling / n
-        if step % check_every == 0 or step == max_iterations:
-            compared = reliable_checkpoint(new.join(ranks.select("part_id", F.col("rank").alias("_old")), "part_id"))
-            for df in pending:
-                df.unpersist()
-            pending = []
-            delta = compared.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-            log.info("pagerank iteration %d: largest relative change %s", step, delta)
-            ranks = compared.drop("_old")
-            if delta is None or delta < tolerance:
-                break
+        n = vertices(curated).count()
+        linked_stats = weights.agg(F.count(F.lit(1)).alias("n_linked"), F.sum("w_total").alias("total")).first()
+        n_linked = linked_stats["n_linked"]
+        if n == 0:
+            return vertices(curated).select("part_id", F.lit(0.0).alias("rank"))
+        n_isolated = n - n_linked
+        # Start from the weighted-degree distribution mixed with the teleport term.
+        linked_share = n_linked / n
+        isolated_rank = (1 - damping) / n + (damping * (1 - linked_share) / n_isolated if n_isolated else 0.0)
+        total = float(linked_stats["total"] or 1)
+        # Each stored ranks table carries the vertex's edge weight and project count, so an
+        # iteration reads it once and joins it with nothing but partial sums.
+        ranks = weights.select(
+            "part_id", "w_total", "k",
+            (F.lit((1 - damping) / n) + F.lit(damping * linked_share) * F.col("w_total") / F.lit(total)).alias("rank"),
+        )
+        for step in range(1, max_iterations + 1):
+            dangling = n_isolated * isolated_rank
+            x = ranks.select("part_id", "w_total", "k", "rank", (F.col("rank") / F.col("w_total")).alias("x"))
+            # The membership tables grow with the data and are never broadcast; their joins hash
+            # the vertex-sized side within each co-located partition.
+            to_projects = by_org.join(x.select("part_id", "x").hint("shuffle_hash"), "part_id")
+            s = to_projects.groupBy("proj_rcn").agg(F.sum("x").alias("s"))
+            t = by_project.join(s.hint("shuffle_hash"), "proj_rcn").groupBy("part_id").agg(F.sum("s").alias("t"))
+            new = t.join(x.hint("shuffle_hash"), "part_id").select(
+                "part_id", "w_total", "k",
+                (F.lit((1 - damping) / n)
+                 + F.lit(damping) * (F.col("t") - F.col("k") * F.col("x") + F.lit(dangling / n))).alias("rank"),
+                F.col("rank").alias("_old"),
+            )
+            isolated_rank = (1 - damping) / n + damping * dangling / n
+            stored = tables.write(new, "part_id", f"ranks-{step}")
+            ranks = stored.drop("_old")
+            if step % check_every == 0 or step == max_iterations:
+                delta = stored.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+                log.info("pagerank iteration %d: largest relative change %s", step, delta)
+                if delta is None or delta < tolerance:
+                    break
         else:
-            # Persisted so that the next iteration computes it once.
-            ranks = new.persist()
-            pending.append(ranks)
-    else:
-        log.warning("pagerank stopped after %d iterations without reaching %g", max_iterations, tolerance)
-    return ranks.select("part_id", "rank")
+            log.warning("pagerank stopped after %d iterations without reaching %g", max_iterations, tolerance)
+        # The stored files outlive the table registrations dropped below.
+        final = spark.read.parquet(tables.paths[-1]).select("part_id", "rank")
+    finally:
+        tables.drop()
+    isolated = vertices(curated).join(linked.select("part_id"), "part_id", "left_anti").select(
+        "part_id", F.lit(isolated_rank).alias("rank")
+    )
+    return final.unionByName(isolated)

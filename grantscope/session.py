@@ -66,3 +66,35 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
+
+
+class BucketedTables:
+    """Tables written below the scratch root, bucketed on a join key.
+
+    A bucketed scan reports the same hash partitioning as a shuffle on the key into as many
+    partitions as ``spark.sql.shuffle.partitions``, so joins and aggregations on the key read
+    the stored table in place and only the other side moves.  A checkpointed frame cannot
+    promise that under adaptive execution.  The tables are registered in the session catalog as
+    external tables under fresh names; ``drop`` removes the registrations and leaves the files,
+    which live in this run's own scratch folder.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = run_folder(spark, job)
+        self.buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        self.names: list[str] = []
+        self.paths: list[str] = []
+
+    def write(self, df: DataFrame, key: str, label: str) -> DataFrame:
+        name = f"grantscope_{uuid.uuid4().hex}"
+        path = f"{self.folder}/{label}-{len(self.names)}"
+        df.write.bucketBy(self.buckets, key).option("path", path).saveAsTable(name)
+        self.names.append(name)
+        self.paths.append(path)
+        return self.spark.table(name)
+
+    def drop(self) -> None:
+        for name in self.names:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        self.names = []
