@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.session import BucketedTables, ensure_checkpoint_dir, reliable_checkpoint
+from grantscope.session import BucketedTables
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +27,16 @@ def vertices(curated: DataFrame) -> DataFrame:
     return curated.filter(F.col("part_id").isNotNull()).select("part_id").distinct()
 
 
+def linked_memberships(curated: DataFrame) -> DataFrame:
+    """Memberships of projects with at least two organisations, with the project size ``_k``.
+
+    Only these carry edges; an organisation that appears in none of them is isolated.
+    """
+    m = memberships(curated)
+    sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
+    return m.join(sizes.filter(F.col("_k") > 1), "proj_rcn").select("part_id", "proj_rcn", "_k")
+
+
 def collaboration_edges(curated: DataFrame) -> DataFrame:
     """Undirected weighted edges ``(org_a < org_b, n_projects)`` between organisations."""
     m = memberships(curated)
@@ -36,36 +46,45 @@ def collaboration_edges(curated: DataFrame) -> DataFrame:
     return pairs.groupBy("org_a", "org_b").agg(F.count(F.lit(1)).alias("n_projects"))
 
 
-def connected_components(curated: DataFrame, checkpoint_every: int = 4) -> DataFrame:
+def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """Label each organisation with the smallest id reachable from it, and the component size.
 
     Min-label propagation over the bipartite graph: a project takes the least label of its
     organisations, an organisation the least label of its projects, until no label changes.
+    The memberships are stored bucketed by organisation and by project and each iteration's
+    labels bucketed by organisation, so an iteration shuffles only per-project and
+    per-organisation minimums, and each stored iteration cuts the lineage.  Organisations that
+    share no project with another keep their own id.
     """
     spark = curated.sparkSession
-    ensure_checkpoint_dir(spark)
-    m = reliable_checkpoint(memberships(curated))
-    labels = reliable_checkpoint(vertices(curated).select("part_id", F.col("part_id").alias("label")))
-    step = 0
-    cached = None
-    while True:
-        step += 1
-        project_label = m.join(labels, "part_id").groupBy("proj_rcn").agg(F.min("label").alias("p_label"))
-        offered = m.join(project_label, "proj_rcn").groupBy("part_id").agg(F.min("p_label").alias("offer"))
-        new = labels.join(offered, "part_id", "left").select(
-            "part_id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-            (F.col("offer") < F.col("label")).alias("_changed"),
-        )
-        new = reliable_checkpoint(new) if step % checkpoint_every == 0 else new.cache()
-        changed = new.filter("_changed").limit(1).count()
-        if cached is not None:
-            cached.unpersist()
-        cached = new if new.is_cached else None
-        labels = new.select("part_id", "label")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, "label").select("part_id", F.col("label").alias("component"), "component_size")
+    tables = BucketedTables(spark, "components")
+    try:
+        by_org = tables.write(linked_memberships(curated), "part_id", "by-organisation", cluster=True)
+        by_project = tables.write(by_org.select("proj_rcn", "part_id"), "proj_rcn", "by-project", cluster=True)
+        linked = by_org.select("part_id").distinct()
+        labels = tables.write(linked.select("part_id", F.col("part_id").alias("label")), "part_id", "labels-0")
+        for step in range(1, max_iterations + 1):
+            to_projects = by_org.join(labels.hint("shuffle_hash"), "part_id")
+            project_label = to_projects.groupBy("proj_rcn").agg(F.min("label").alias("p_label"))
+            to_orgs = by_project.join(project_label.hint("shuffle_hash"), "proj_rcn")
+            offered = to_orgs.groupBy("part_id").agg(F.min("p_label").alias("offer"))
+            new = labels.join(offered.hint("shuffle_hash"), "part_id").select(
+                "part_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
+            )
+            stored = tables.write(new, "part_id", f"labels-{step}")
+            labels = stored.select("part_id", "label")
+            if stored.filter("_changed").limit(1).count() == 0:
+                break
+        else:
+            log.warning("components stopped after %d iterations with labels still changing", max_iterations)
+        # The stored files outlive the table registrations dropped below.
+        final = spark.read.parquet(tables.paths[-1]).select("part_id", "label")
+    finally:
+        tables.drop()
+    alone = vertices(curated).join(final, "part_id", "left_anti").select("part_id", F.col("part_id").alias("label"))
+    labelled = final.unionByName(alone)
+    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "label").select("part_id", F.col("label").alias("component"), "component_size")
 
 
 def weighted_pagerank(
@@ -95,15 +114,10 @@ def weighted_pagerank(
     spark = curated.sparkSession
     tables = BucketedTables(spark, "pagerank")
     try:
-        m = memberships(curated)
-        sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
-        linked = reliable_checkpoint(
-            m.join(sizes.filter(F.col("_k") > 1), "proj_rcn").select("proj_rcn", "part_id", "_k")
-        )
-        by_org = tables.write(linked.select("part_id", "proj_rcn"), "part_id", "by-organisation")
-        by_project = tables.write(linked.select("proj_rcn", "part_id"), "proj_rcn", "by-project")
+        by_org = tables.write(linked_memberships(curated), "part_id", "by-organisation", cluster=True)
+        by_project = tables.write(by_org.select("proj_rcn", "part_id"), "proj_rcn", "by-project", cluster=True)
         weights = tables.write(
-            linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
+            by_org.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
             "part_id", "weights",
         )
         n = vertices(curated).count()
@@ -150,7 +164,7 @@ def weighted_pagerank(
         final = spark.read.parquet(tables.paths[-1]).select("part_id", "rank")
     finally:
         tables.drop()
-    isolated = vertices(curated).join(linked.select("part_id"), "part_id", "left_anti").select(
+    isolated = vertices(curated).join(final, "part_id", "left_anti").select(
         "part_id", F.lit(isolated_rank).alias("rank")
     )
     return final.unionByName(isolated)

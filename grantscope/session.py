@@ -86,7 +86,15 @@ class BucketedTables:
         self.names: list[str] = []
         self.paths: list[str] = []
 
-    def write(self, df: DataFrame, key: str, label: str) -> DataFrame:
+    def write(self, df: DataFrame, key: str, label: str, cluster: bool = False) -> DataFrame:
+        """Store ``df`` bucketed by ``key``.
+
+        With ``cluster`` the rows are first shuffled into one task per bucket, so each bucket is
+        one file; without it ``df`` should already come hash-partitioned on ``key`` (say, from an
+        aggregation or join on it), or every task writes a file for every bucket it holds.
+        """
+        if cluster:
+            df = df.repartition(self.buckets, key)
         name = f"grantscope_{uuid.uuid4().hex}"
         path = f"{self.folder}/{label}-{len(self.names)}"
         df.write.bucketBy(self.buckets, key).option("path", path).saveAsTable(name)
