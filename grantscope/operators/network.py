@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.session import BucketedTables
+from grantscope.session import BucketedTables, reliable_checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -46,6 +46,47 @@ def collaboration_edges(curated: DataFrame) -> DataFrame:
     return pairs.groupBy("org_a", "org_b").agg(F.count(F.lit(1)).alias("n_projects"))
 
 
+class _StoredMemberships:
+    """Memberships stored for iteration on ``key``: bucketed rows plus the rows of hot keys.
+
+    A bucketed scan is never split at run time, so a key holding many times one bucket's even
+    share (all rows / buckets) would turn its bucket into a straggler task.  As in Spark's own
+    skew-join rule, a key is hot when it holds more than ``skewedPartitionFactor`` times that
+    share (the session's ``spark.sql.adaptive.skewJoin.skewedPartitionFactor`` unless
+    ``factor`` is given).  At most ``buckets / factor`` keys can be that large, so their ids
+    form a table of bounded size that is broadcast; their rows are stored apart, spread over
+    tasks by the other key, and meet the values of the hot keys through a broadcast of that
+    bounded size.
+    """
+
+    def __init__(
+        self, tables: BucketedTables, rows: DataFrame, total: int, key: str, other: str, label: str,
+        factor: float | None = None,
+    ):
+        self.key, self.other = key, other
+        if factor is None:
+            factor = float(tables.spark.conf.get("spark.sql.adaptive.skewJoin.skewedPartitionFactor", "5"))
+        limit = max(1, int(factor * total / tables.buckets))
+        # At most total / limit keys pass the filter, so collecting them is bounded.
+        hot = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > limit).select(key).collect()
+        if not hot:
+            self.hot_ids = self.hot = None
+            self.cold = tables.write(rows.select(key, other), key, label, cluster=True)
+            return
+        self.hot_ids = tables.spark.createDataFrame([(r[0],) for r in hot], rows.select(key).schema)
+        split = rows.select(key, other).join(F.broadcast(self.hot_ids.withColumn("_hot", F.lit(True))), key, "left")
+        self.cold = tables.write(split.filter(F.col("_hot").isNull()).drop("_hot"), key, label, cluster=True)
+        self.hot = reliable_checkpoint(split.filter(F.col("_hot")).drop("_hot").repartition(tables.buckets, other))
+
+    def gather(self, values: DataFrame, value: str) -> DataFrame:
+        """``(other, value)`` for every membership, ``values`` holding one row per ``key``."""
+        out = self.cold.join(values.hint("shuffle_hash"), self.key).select(self.other, value)
+        if self.hot is not None:
+            hot_values = F.broadcast(values.join(F.broadcast(self.hot_ids), self.key))
+            out = out.unionByName(self.hot.join(hot_values, self.key).select(self.other, value))
+        return out
+
+
 def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> DataFrame:
     """Label each organisation with the smallest id reachable from it, and the component size.
 
@@ -59,15 +100,17 @@ def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> Da
     spark = curated.sparkSession
     tables = BucketedTables(spark, "components")
     try:
-        by_org = tables.write(linked_memberships(curated), "part_id", "by-organisation", cluster=True)
-        by_project = tables.write(by_org.select("proj_rcn", "part_id"), "proj_rcn", "by-project", cluster=True)
-        linked = by_org.select("part_id").distinct()
-        labels = tables.write(linked.select("part_id", F.col("part_id").alias("label")), "part_id", "labels-0")
+        linked = reliable_checkpoint(linked_memberships(curated))
+        total = linked.count()
+        by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
+        by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
+        labels = tables.write(
+            linked.select("part_id").distinct().select("part_id", F.col("part_id").alias("label")),
+            "part_id", "labels-0", cluster=True,
+        )
         for step in range(1, max_iterations + 1):
-            to_projects = by_org.join(labels.hint("shuffle_hash"), "part_id")
-            project_label = to_projects.groupBy("proj_rcn").agg(F.min("label").alias("p_label"))
-            to_orgs = by_project.join(project_label.hint("shuffle_hash"), "proj_rcn")
-            offered = to_orgs.groupBy("part_id").agg(F.min("p_label").alias("offer"))
+            project_label = by_org.gather(labels, "label").groupBy("proj_rcn").agg(F.min("label").alias("p_label"))
+            offered = by_project.gather(project_label, "p_label").groupBy("part_id").agg(F.min("p_label").alias("offer"))
             new = labels.join(offered.hint("shuffle_hash"), "part_id").select(
                 "part_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
             )
@@ -114,10 +157,12 @@ def weighted_pagerank(
     spark = curated.sparkSession
     tables = BucketedTables(spark, "pagerank")
     try:
-        by_org = tables.write(linked_memberships(curated), "part_id", "by-organisation", cluster=True)
-        by_project = tables.write(by_org.select("proj_rcn", "part_id"), "proj_rcn", "by-project", cluster=True)
+        linked = reliable_checkpoint(linked_memberships(curated))
+        total = linked.count()
+        by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
+        by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
         weights = tables.write(
-            by_org.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
+            linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
             "part_id", "weights",
         )
         n = vertices(curated).count()
@@ -141,9 +186,8 @@ def weighted_pagerank(
             x = ranks.select("part_id", "w_total", "k", "rank", (F.col("rank") / F.col("w_total")).alias("x"))
             # The membership tables grow with the data and are never broadcast; their joins hash
             # the vertex-sized side within each co-located partition.
-            to_projects = by_org.join(x.select("part_id", "x").hint("shuffle_hash"), "part_id")
-            s = to_projects.groupBy("proj_rcn").agg(F.sum("x").alias("s"))
-            t = by_project.join(s.hint("shuffle_hash"), "proj_rcn").groupBy("part_id").agg(F.sum("s").alias("t"))
+            s = by_org.gather(x.select("part_id", "x"), "x").groupBy("proj_rcn").agg(F.sum("x").alias("s"))
+            t = by_project.gather(s, "s").groupBy("part_id").agg(F.sum("s").alias("t"))
             new = t.join(x.hint("shuffle_hash"), "part_id").select(
                 "part_id", "w_total", "k",
                 (F.lit((1 - damping) / n)

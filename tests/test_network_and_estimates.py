@@ -59,12 +59,11 @@ def test_components_split_into_pieces(spark):
     assert got == {10: (10, 3), 11: (10, 3), 12: (10, 3), 20: (20, 2), 21: (20, 2), 30: (30, 1)}
 
 
-def test_pagerank_equals_dense_power_iteration(spark, sf_small, curated_rows):
-    verts = sorted({r.part_id for r in curated_rows})
+def _dense_pagerank(members_by_project, verts):
     idx = {v: i for i, v in enumerate(verts)}
     n = len(verts)
     w = np.zeros((n, n))
-    for members in _memberships(curated_rows).values():
+    for members in members_by_project.values():
         ms = sorted(members)
         for i, a in enumerate(ms):
             for b in ms[i + 1:]:
@@ -80,11 +79,83 @@ def test_pagerank_equals_dense_power_iteration(spark, sf_small, curated_rows):
             r = new
             break
         r = new
+    return {v: r[idx[v]] for v in verts}
+
+
+def test_pagerank_equals_dense_power_iteration(spark, sf_small, curated_rows):
+    verts = sorted({r.part_id for r in curated_rows})
+    want = _dense_pagerank(_memberships(curated_rows), verts)
     got = {row.part_id: row.rank for row in batch.collaboration_pagerank(spark, sf_small).collect()}
     assert set(got) == set(verts)
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
     for v in verts:
-        assert math.isclose(got[v], r[idx[v]], rel_tol=1e-5)
+        assert math.isclose(got[v], want[v], rel_tol=1e-5)
+
+
+def _skewed_memberships(spark):
+    # Made-up memberships with hot keys: organisation 1 is in every project, project 0 holds
+    # half of all organisations, two organisations share only a project of their own, and
+    # organisation 999 is alone in its project.
+    rows = [(p, 1) for p in range(40)]
+    rows += [(0, org) for org in range(2, 60)]
+    rows += [(p, 100 + p) for p in range(1, 40)] + [(p, 100 + (p + 7) % 40) for p in range(1, 40)]
+    rows += [(50, 500), (50, 501), (51, 999), (0, 1)]
+    members = defaultdict(set)
+    for p, org in rows:
+        members[p].add(org)
+    return spark.createDataFrame(rows, "proj_rcn bigint, part_id bigint"), members
+
+
+@pytest.fixture()
+def low_skew_factor(spark):
+    # A factor of 1 makes any key above one bucket's even share hot, so the small made-up
+    # graph takes the hot-key path.
+    name = "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_network_jobs_with_hot_keys_equal_brute_force(spark, low_skew_factor):
+    df, members = _skewed_memberships(spark)
+    verts = sorted({v for ms in members.values() for v in ms})
+    want = _dense_pagerank(members, verts)
+    got = {r.part_id: r.rank for r in network.weighted_pagerank(df).collect()}
+    assert set(got) == set(verts)
+    for v in verts:
+        assert math.isclose(got[v], want[v], rel_tol=1e-5)
+    parent = {v: v for v in verts}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    for ms in members.values():
+        ms = sorted(ms)
+        for b in ms[1:]:
+            ra, rb = find(ms[0]), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    sizes = defaultdict(int)
+    for v in verts:
+        sizes[find(v)] += 1
+    comps = {r.part_id: (r.component, r.component_size) for r in network.connected_components(df).collect()}
+    assert comps == {v: (find(v), sizes[find(v)]) for v in verts}
+
+
+def test_hot_keys_are_stored_apart(spark):
+    from grantscope.session import BucketedTables
+
+    df, _ = _skewed_memberships(spark)
+    tables = BucketedTables(spark, "hot-key-test")
+    try:
+        stored = network._StoredMemberships(tables, df, df.count(), "part_id", "proj_rcn", "by-organisation", factor=1.0)
+        assert {r.part_id for r in stored.hot_ids.collect()} == {1}
+        # The made-up rows hold organisation 1 in project 0 twice; storing keeps every row.
+        assert stored.hot.count() == 41 and stored.cold.count() == df.count() - 41
+    finally:
+        tables.drop()
 
 
 def test_distinct_estimate_close_and_exact_when_small(spark, sf_small, curated_rows):
