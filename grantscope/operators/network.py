@@ -27,12 +27,12 @@ def vertices(curated: DataFrame) -> DataFrame:
     return curated.filter(F.col("part_id").isNotNull()).select("part_id").distinct()
 
 
-def linked_memberships(curated: DataFrame) -> DataFrame:
-    """Memberships of projects with at least two organisations, with the project size ``_k``.
+def linked_memberships(m: DataFrame) -> DataFrame:
+    """Of the memberships ``m``, those of projects with at least two organisations, with the
+    project size ``_k``.
 
     Only these carry edges; an organisation that appears in none of them is isolated.
     """
-    m = memberships(curated)
     sizes = m.groupBy("proj_rcn").agg(F.count(F.lit(1)).alias("_k"))
     return m.join(sizes.filter(F.col("_k") > 1), "proj_rcn").select("part_id", "proj_rcn", "_k")
 
@@ -100,7 +100,9 @@ def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> Da
     spark = curated.sparkSession
     tables = BucketedTables(spark, "components")
     try:
-        linked = reliable_checkpoint(linked_memberships(curated))
+        # The curated table is built once; vertices and links derive from its memberships.
+        m = reliable_checkpoint(memberships(curated))
+        linked = reliable_checkpoint(linked_memberships(m))
         total = linked.count()
         by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
         by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
@@ -124,7 +126,7 @@ def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> Da
         final = spark.read.parquet(tables.paths[-1]).select("part_id", "label")
     finally:
         tables.drop()
-    alone = vertices(curated).join(final, "part_id", "left_anti").select("part_id", F.col("part_id").alias("label"))
+    alone = vertices(m).join(final, "part_id", "left_anti").select("part_id", F.col("part_id").alias("label"))
     labelled = final.unionByName(alone)
     sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
     return labelled.join(sizes, "label").select("part_id", F.col("label").alias("component"), "component_size")
@@ -157,7 +159,9 @@ def weighted_pagerank(
     spark = curated.sparkSession
     tables = BucketedTables(spark, "pagerank")
     try:
-        linked = reliable_checkpoint(linked_memberships(curated))
+        # The curated table is built once; vertices and links derive from its memberships.
+        m = reliable_checkpoint(memberships(curated))
+        linked = reliable_checkpoint(linked_memberships(m))
         total = linked.count()
         by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
         by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
@@ -165,11 +169,11 @@ def weighted_pagerank(
             linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
             "part_id", "weights",
         )
-        n = vertices(curated).count()
+        n = vertices(m).count()
         linked_stats = weights.agg(F.count(F.lit(1)).alias("n_linked"), F.sum("w_total").alias("total")).first()
         n_linked = linked_stats["n_linked"]
         if n == 0:
-            return vertices(curated).select("part_id", F.lit(0.0).alias("rank"))
+            return vertices(m).select("part_id", F.lit(0.0).alias("rank"))
         n_isolated = n - n_linked
         # Start from the weighted-degree distribution mixed with the teleport term.
         linked_share = n_linked / n
@@ -208,7 +212,7 @@ def weighted_pagerank(
         final = spark.read.parquet(tables.paths[-1]).select("part_id", "rank")
     finally:
         tables.drop()
-    isolated = vertices(curated).join(final, "part_id", "left_anti").select(
+    isolated = vertices(m).join(final, "part_id", "left_anti").select(
         "part_id", F.lit(isolated_rank).alias("rank")
     )
     return final.unionByName(isolated)
