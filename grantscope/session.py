@@ -2,33 +2,33 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_LOCAL_ROOTS: dict[int, str] = {}
-
 # Lookup tables up to this many rows are broadcast; larger ones take a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The folder for checkpoints, snapshots and stream state.
+    """The folder for checkpoints, snapshots and stream state, which every executor can reach.
 
-    On a cluster this is ``spark.checkpoint.dir``, a folder every executor can reach.  Only when
-    the session names none (a local run) is a fresh local folder created and registered.
+    It is ``spark.checkpoint.dir``, else the checkpoint folder already set on the context.  Only a
+    local session without either gets a fresh local folder; on a cluster that is an error, since
+    executors could not read each other's files.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
-    key = id(spark.sparkContext)
-    if key not in _LOCAL_ROOTS:
-        root = tempfile.mkdtemp(prefix="grantscope-")
-        spark.sparkContext.setCheckpointDir(root)
-        _LOCAL_ROOTS[key] = root
-    return _LOCAL_ROOTS[key]
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="grantscope-"))
+    return context.getCheckpointDir()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -43,6 +43,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{root}/grantscope/rdd-checkpoints")
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh scratch folder and return the stored rows.
+
+    This cuts the lineage: what follows reads files that survive lost executors and does not
+    compute ``df`` again.  The schema is given, so an empty table reads back as an empty table.
+    """
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that the table is small.
 
