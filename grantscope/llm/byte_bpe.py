@@ -20,8 +20,8 @@ SPLIT_PATTERN = (
 )
 # Texts are handled in blocks of about this many characters, and a worker remembers the tokens of
 # this many distinct words.  Both bound memory and change no result.
-BLOCK_CHARACTERS = 2_000_000
-REMEMBERED_WORDS = 1_000_000
+BLOCK_CHARACTERS = 1_000_000
+REMEMBERED_WORDS = 400_000
 
 # Every word starts with one token per byte.  Each round joins neighbouring tokens with the merge
 # table, contracts the leftmost pair of lowest rank in each word and goes on with the words that
@@ -107,7 +107,7 @@ class Coder:
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.words: dict[str, bytes] = {}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [
             (self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items()

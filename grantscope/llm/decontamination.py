@@ -50,8 +50,8 @@ def contamination(
         "hits",
         F.struct(F.lit(0).alias("end"), F.lit(0).alias("words")),
         lambda done, hit: F.struct(
-            hit["end"].alias("end"),
-            (done["words"] + hit["end"] - F.greatest(done["end"], hit["start"])).alias("words"),
+            F.greatest(done["end"], hit["end"]).alias("end"),
+            (done["words"] + F.greatest(hit["end"] - F.greatest(done["end"], hit["start"]), F.lit(0))).alias("words"),
         ),
         lambda done: done["words"].cast("long"),
     )

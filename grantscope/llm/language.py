@@ -17,7 +17,21 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 # A worker remembers the scores of this many unseen words; the bound changes no result.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 100_000
+
+
+class Frequencies:
+    """Log frequencies per language of some strings, as rows of one matrix."""
+
+    def __init__(self, counts: dict[str, dict[str, int]], languages: list[str]):
+        self.rows = {string: i for i, string in enumerate(counts)}
+        table = np.array([[c.get(x, 0) for x in languages] for c in counts.values()], dtype=np.float32)
+        table = table.reshape(len(counts), len(languages)) + 0.5
+        self.logs = np.log(table) - np.log(table.sum(axis=0))
+
+    def mean(self, strings: list[str]) -> np.ndarray | None:
+        known = [self.rows[s] for s in strings if s in self.rows]
+        return self.logs[known].mean(axis=0) if known else None
 
 
 class LanguageModel:
@@ -32,29 +46,18 @@ class LanguageModel:
                 for gram in _grams(word, n):
                     for lang, count in by_lang.items():
                         known[gram][lang] += count
-        self.words = self._log_frequencies(counts)
-        self.grams = [self._log_frequencies(known) for known in grams]
+        self.words = Frequencies(counts, self.languages)
+        self.grams = [Frequencies(known, self.languages) for known in grams]
         self.unseen: dict[str, np.ndarray] = {}
 
-    def _log_frequencies(self, counts: dict[str, dict[str, int]]) -> dict[str, np.ndarray]:
-        table = np.array([[c.get(x, 0) for x in self.languages] for c in counts.values()], dtype=float)
-        if not counts:
-            return {}
-        smooth = np.log(table + 0.5) - np.log((table + 0.5).sum(axis=0))
-        return dict(zip(counts, smooth))
-
     def _back_off(self, word: str) -> np.ndarray:
         """Score an unseen word by its longest n-grams that are known, averaged over the word."""
         if word not in self.unseen:
             if len(self.unseen) >= REMEMBERED_WORDS:
                 self.unseen.clear()
-            score = np.zeros(len(self.languages))
-            for n in range(LONGEST_GRAM, 0, -1):
-                known = [self.grams[n - 1][g] for g in _grams(word, n) if g in self.grams[n - 1]]
-                if known:
-                    score = np.mean(known, axis=0)
-                    break
-            self.unseen[word] = score
+            means = (self.grams[n - 1].mean(_grams(word, n)) for n in range(LONGEST_GRAM, 0, -1))
+            none = np.zeros(len(self.languages), dtype=np.float32)
+            self.unseen[word] = next((m for m in means if m is not None), none)
         return self.unseen[word]
 
     def predict(self, text: str) -> tuple[str, float]:
@@ -62,8 +65,14 @@ class LanguageModel:
         words = Counter(WORD.findall(text.lower()))
         if not words or not self.languages:
             return UNKNOWN, 0.0
-        scores = [self.words[w] if w in self.words else self._back_off(w) for w in words]
-        total = np.array(list(words.values()), dtype=float) @ np.array(scores)
+        total = np.zeros(len(self.languages))
+        known = [(self.words.rows[w], n) for w, n in words.items() if w in self.words.rows]
+        if known:
+            rows, times = zip(*known)
+            total += np.array(times, dtype=float) @ self.words.logs[list(rows)]
+        for word, n in words.items():
+            if word not in self.words.rows:
+                total += n * self._back_off(word)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 

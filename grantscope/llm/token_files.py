@@ -42,7 +42,8 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        split = [text.split() for text in texts]
+        # Other white space stays inside a word, where the tokenizer treats it as it always does.
+        split = [text.replace("\n", " ").split(" ") for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
         new = list(set().union(*split) - self.words.keys())
