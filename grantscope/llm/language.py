@@ -17,7 +17,7 @@ WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 # A worker remembers the scores of this many unseen words; the bound changes no result.
-REMEMBERED_WORDS = 100_000
+REMEMBERED_WORDS = 200_000
 
 
 class Frequencies:
@@ -31,7 +31,7 @@ class Frequencies:
 
     def mean(self, strings: list[str]) -> np.ndarray | None:
         known = [self.rows[s] for s in strings if s in self.rows]
-        return self.logs[known].mean(axis=0) if known else None
+        return self.logs.take(known, axis=0).sum(axis=0) / len(known) if known else None
 
 
 class LanguageModel:
@@ -48,31 +48,34 @@ class LanguageModel:
                         known[gram][lang] += count
         self.words = Frequencies(counts, self.languages)
         self.grams = [Frequencies(known, self.languages) for known in grams]
-        self.unseen: dict[str, np.ndarray] = {}
+        # The scores of unseen words take the rows after those of the known ones.
+        self.rows = dict(self.words.rows)
+        self.scores = np.zeros((len(self.rows) + REMEMBERED_WORDS, len(self.languages)), dtype=np.float32)
+        self.scores[: len(self.rows)] = self.words.logs
 
-    def _back_off(self, word: str) -> np.ndarray:
+    def _row(self, word: str) -> int:
         """Score an unseen word by its longest n-grams that are known, averaged over the word."""
-        if word not in self.unseen:
-            if len(self.unseen) >= REMEMBERED_WORDS:
-                self.unseen.clear()
-            means = (self.grams[n - 1].mean(_grams(word, n)) for n in range(LONGEST_GRAM, 0, -1))
-            none = np.zeros(len(self.languages), dtype=np.float32)
-            self.unseen[word] = next((m for m in means if m is not None), none)
-        return self.unseen[word]
+        row = self.rows[word] = len(self.rows)
+        for n in range(LONGEST_GRAM, 0, -1):
+            score = self.grams[n - 1].mean(_grams(word, n))
+            if score is not None:
+                self.scores[row] = score
+                return row
+        self.scores[row] = 0
+        return row
 
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
-        words = Counter(WORD.findall(text.lower()))
+        words = WORD.findall(text.lower())
         if not words or not self.languages:
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
-        known = [(self.words.rows[w], n) for w, n in words.items() if w in self.words.rows]
-        if known:
-            rows, times = zip(*known)
-            total += np.array(times, dtype=float) @ self.words.logs[list(rows)]
-        for word, n in words.items():
-            if word not in self.words.rows:
-                total += n * self._back_off(word)
+        for start in range(0, len(words), REMEMBERED_WORDS):
+            part = words[start : start + REMEMBERED_WORDS]
+            if len(self.rows) + len(part) > len(self.scores):
+                self.rows = dict(self.words.rows)
+            rows = [self.rows[w] if w in self.rows else self._row(w) for w in part]
+            total += self.scores.take(rows, axis=0).sum(axis=0, dtype=float)
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(total - total[best]).sum())
 
