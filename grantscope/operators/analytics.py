@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from grantscope.functions.parsing import trimmed
 from grantscope.rules import COORDINATOR
 
+# Sums of amounts, also where a sum is added up again.
+TOTAL_TYPE = "decimal(28,2)"
+
 
 def organisation_rates(raw: DataFrame) -> DataFrame:
     """Coordination and withdrawal rates per organisation id, repeats included."""
@@ -38,7 +42,7 @@ def _distinct_projects(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Distinct projects per key, as two aggregations so each shuffle is pre-combined."""
     per_project = rows.groupBy(*keys, "proj_rcn").agg(F.sum("ec_contr").alias("_contr"))
     return per_project.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_projects"), F.sum("_contr").alias("total_contr")
+        F.count(F.lit(1)).alias("n_projects"), F.sum("_contr").cast(TOTAL_TYPE).alias("total_contr")
     )
 
 
@@ -81,7 +85,7 @@ def peer_comparison(cohort_funding: DataFrame) -> DataFrame:
 def programme_participations(curated: DataFrame) -> DataFrame:
     """Rows and funding per single programme code of ';'-separated lists."""
     codes = F.array_distinct(
-        F.filter(F.transform(F.split("programme", ";"), lambda p: F.trim(p)), lambda p: p != "")
+        F.filter(F.transform(F.split("programme", ";"), trimmed), lambda p: p != "")
     )
     exploded = curated.filter(F.col("programme").isNotNull()).select(
         "framework", F.explode(codes).alias("programme_code"), "ec_contr"
@@ -97,7 +101,7 @@ def funding_by_country(curated: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"), F.sum("ec_contr").alias("_c")
     )
     return per_org.groupBy("framework", "country").agg(
-        F.sum("_n").alias("n"), F.count("part_id").alias("n_orgs"), F.sum("_c").alias("total_contr")
+        F.sum("_n").alias("n"), F.count("part_id").alias("n_orgs"), F.sum("_c").cast(TOTAL_TYPE).alias("total_contr")
     )
 
 
@@ -124,17 +128,17 @@ def coordinator_top_earner(curated: DataFrame) -> DataFrame:
 
 # Estimates that stay cheap at any scale: one sketch or quantile summary per group.
 
-HLL_LG_K = 14
+SKETCH_LG_K = 14
 
 
-def approx_distinct_orgs_by_country(curated: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
-    """Distinct organisations per country from HyperLogLog sketches merged across partitions.
+def approx_distinct_orgs_by_country(curated: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Distinct organisations per country from theta sketches merged across partitions.
 
-    With ``lg_k = 14`` the relative standard error is about 0.8%, and small groups are counted
-    from the sketch's exact coupon list.
+    A sketch keeps up to ``2 ** lg_k`` hashes, so smaller groups are counted exactly; above that,
+    ``lg_k = 14`` gives a relative standard error of about 0.8%.
     """
-    est = curated.groupBy("country").agg(F.hll_sketch_agg("part_id", lg_k).alias("_s"))
-    return est.select("country", F.hll_sketch_estimate("_s").cast("double").alias("n_orgs_est"))
+    est = curated.groupBy("country").agg(F.theta_sketch_agg("part_id", lg_k).alias("_s"))
+    return est.select("country", F.theta_sketch_estimate("_s").cast("double").alias("n_orgs_est"))
 
 
 def approx_contribution_quantiles(curated: DataFrame, accuracy: int = 10_000) -> DataFrame:
@@ -151,3 +155,31 @@ def approx_contribution_quantiles(curated: DataFrame, accuracy: int = 10_000) ->
         "framework", "role", "n_values",
         F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"),
     )
+
+
+def coordinator_share_by_country(curated: DataFrame) -> DataFrame:
+    """How often a country's participants lead their project, per framework."""
+    leads = F.count_if(F.col("role") == COORDINATOR)
+    return curated.groupBy("framework", "country").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        leads.alias("n_coordinator"),
+        (leads / F.count(F.lit(1))).alias("coordinator_share"),
+    )
+
+
+def university_growth(curated: DataFrame) -> DataFrame:
+    """Funding of each university in both frameworks and its growth from FP7 to H2020.
+
+    An organisation is a university if any of its rows says so; all its rows then count.  One
+    aggregation per organisation decides and sums at once, so no row is joined back.
+    """
+    is_university = (F.col("activity_type") == "HES") | (F.col("d_uni") == "Y")
+    funding = lambda fw: F.sum(F.when(F.col("framework") == fw, F.col("ec_contr"))).cast(TOTAL_TYPE)
+    sums = curated.where("part_id IS NOT NULL").groupBy("part_id").agg(
+        F.max("d_uni_acro").alias("d_uni_acro"),
+        funding("FP7").alias("fp7_contr"),
+        funding("H2020").alias("h2020_contr"),
+        F.bool_or(F.coalesce(is_university, F.lit(False))).alias("_university"),
+    )
+    before, after = F.col("fp7_contr").cast("double"), F.col("h2020_contr").cast("double")
+    return sums.where("_university").drop("_university").withColumn("growth", F.when(before != 0, after / before - 1))

@@ -9,11 +9,13 @@ project with many organisations costs its size, not its size squared.
 from __future__ import annotations
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.session import BucketedTables, reliable_checkpoint
+from grantscope.operators import components
+from grantscope.session import BucketedTables, reliable_checkpoint, stored
 
 log = logging.getLogger(__name__)
 
@@ -87,56 +89,28 @@ class _StoredMemberships:
         return out
 
 
-def connected_components(curated: DataFrame, max_iterations: int = 10_000) -> DataFrame:
+def connected_components(curated: DataFrame) -> DataFrame:
     """Label each organisation with the smallest id reachable from it, and the component size.
 
-    Min-label propagation over the bipartite graph: a project takes the least label of its
-    organisations, an organisation the least label of its projects, until no label changes.
-    The memberships are stored bucketed by organisation and by project and each iteration's
-    labels bucketed by organisation, so an iteration shuffles only per-project and
-    per-organisation minimums, and each stored iteration cuts the lineage.  Organisations that
-    share no project with another keep their own id.
+    Every organisation of a project is linked to the project's smallest id, which connects them
+    without building pairs; the search then takes few rounds, also along chains of projects.
+    Organisations that share no project with another are components of size 1.
     """
-    spark = curated.sparkSession
-    tables = BucketedTables(spark, "components")
-    try:
-        # The curated table is built once; vertices and links derive from its memberships.
-        m = reliable_checkpoint(memberships(curated))
-        linked = reliable_checkpoint(linked_memberships(m))
-        total = linked.count()
-        by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
-        by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
-        labels = tables.write(
-            linked.select("part_id").distinct().select("part_id", F.col("part_id").alias("label")),
-            "part_id", "labels-0", cluster=True,
-        )
-        for step in range(1, max_iterations + 1):
-            project_label = by_org.gather(labels, "label").groupBy("proj_rcn").agg(F.min("label").alias("p_label"))
-            offered = by_project.gather(project_label, "p_label").groupBy("part_id").agg(F.min("p_label").alias("offer"))
-            new = labels.join(offered.hint("shuffle_hash"), "part_id").select(
-                "part_id", F.least("label", "offer").alias("label"), (F.col("offer") < F.col("label")).alias("_changed")
-            )
-            stored = tables.write(new, "part_id", f"labels-{step}")
-            labels = stored.select("part_id", "label")
-            if stored.filter("_changed").limit(1).count() == 0:
-                break
-        else:
-            log.warning("components stopped after %d iterations with labels still changing", max_iterations)
-        # The stored files outlive the table registrations dropped below.
-        final = spark.read.parquet(tables.paths[-1]).select("part_id", "label")
-    finally:
-        tables.drop()
-    alone = vertices(m).join(final, "part_id", "left_anti").select("part_id", F.col("part_id").alias("label"))
-    labelled = final.unionByName(alone)
-    sizes = labelled.groupBy("label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labelled.join(sizes, "label").select("part_id", F.col("label").alias("component"), "component_size")
+    m = stored(memberships(curated), "memberships")
+    first = m.groupBy("proj_rcn").agg(F.min("part_id").alias("dst"))
+    found = components.connected_components(m.join(first, "proj_rcn").select(F.col("part_id").alias("src"), "dst"))
+    labelled = vertices(m).join(found.withColumnRenamed("node", "part_id"), "part_id", "left").select(
+        "part_id", F.coalesce("component", "part_id").alias("component")
+    )
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("component_size"))
+    return labelled.join(sizes, "component").select("part_id", "component", "component_size")
 
 
 def weighted_pagerank(
     curated: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-6,
-    max_iterations: int = 500,
+    max_iterations: int | None = None,
     check_every: int = 5,
 ) -> DataFrame:
     """PageRank with edge weight = shared projects, computed without materialising edges.
@@ -152,10 +126,9 @@ def weighted_pagerank(
     they are written.  Storing each iteration cuts the lineage, so a lost executor costs at most
     one iteration.  Vertices without edges hold equal ranks, so their total follows a scalar
     recurrence.  Every ``check_every`` iterations the largest relative change is tested against
-    ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.
+    ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.  Reaching
+    ``max_iterations``, if given, before that is an error.
     """
-    if max_iterations < 1:
-        raise ValueError("max_iterations must be at least 1")
     spark = curated.sparkSession
     tables = BucketedTables(spark, "pagerank")
     try:
@@ -185,7 +158,7 @@ def weighted_pagerank(
             "part_id", "w_total", "k",
             (F.lit((1 - damping) / n) + F.lit(damping * linked_share) * F.col("w_total") / F.lit(total)).alias("rank"),
         )
-        for step in range(1, max_iterations + 1):
+        for step in count(1):
             dangling = n_isolated * isolated_rank
             x = ranks.select("part_id", "w_total", "k", "rank", (F.col("rank") / F.col("w_total")).alias("x"))
             # The membership tables grow with the data and are never broadcast; their joins hash
@@ -199,17 +172,17 @@ def weighted_pagerank(
                 F.col("rank").alias("_old"),
             )
             isolated_rank = (1 - damping) / n + damping * dangling / n
-            stored = tables.write(new, "part_id", f"ranks-{step}")
-            ranks = stored.drop("_old")
+            written = tables.write(new, "part_id", f"ranks-{step}")
+            ranks = written.drop("_old")
             if step % check_every == 0 or step == max_iterations:
-                delta = stored.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
+                delta = written.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
                 log.info("pagerank iteration %d: largest relative change %s", step, delta)
                 if delta is None or delta < tolerance:
                     break
-        else:
-            log.warning("pagerank stopped after %d iterations without reaching %g", max_iterations, tolerance)
+            if step == max_iterations:
+                raise RuntimeError(f"ranks still changed by more than {tolerance} after {step} iterations")
         # The stored files outlive the table registrations dropped below.
-        final = spark.read.parquet(tables.paths[-1]).select("part_id", "rank")
+        final = spark.read.schema(written.schema).parquet(tables.paths[-1]).select("part_id", "rank")
     finally:
         tables.drop()
     isolated = vertices(m).join(final, "part_id", "left_anti").select(

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grantscope.functions.parsing import EMPTY_ONLY, EMPTY_OR_NA, clean_text, valid_decimal_comma
+from grantscope.functions.parsing import EMPTY_ONLY, EMPTY_OR_NA, clean_text, parse_decimal_comma
 from grantscope.operators.relational import any_null
 from grantscope.rules import COORDINATOR
 
@@ -123,13 +123,13 @@ def _failures(df: DataFrame, table: str, key: str, columns: Sequence[str], null_
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")) for c in columns])).alias("_a"),
     ).select("rcn", "_a.column_name", "_a.raw_text")
     present = clean_text("raw_text", null_tokens).isNotNull()
-    return stacked.filter(present & ~valid_decimal_comma("raw_text")).select(
+    return stacked.filter(present & parse_decimal_comma("raw_text", null_tokens).isNull()).select(
         F.lit(table).alias("source_table"), "rcn", "column_name", "raw_text"
     )
 
 
 def amount_parse_failures(proj_export: DataFrame, org_export: DataFrame) -> DataFrame:
-    """Present amount texts of both exports that do not parse as decimal-comma numbers."""
+    """Present amount texts of both exports that give no amount: no number, or one too large."""
     p = _failures(proj_export, "proj_export", "rcn", ["total_cost", "ec_max_contribution"], EMPTY_OR_NA)
     o = _failures(org_export, "org_export", "project_rcn", ["ec_contribution"], EMPTY_ONLY)
     return p.unionByName(o)

@@ -253,6 +253,14 @@ def growth_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.growth_by_country(inputs.curated(spark, data_dir))
 
 
+def coordinator_share_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.coordinator_share_by_country(inputs.curated(spark, data_dir))
+
+
+def university_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.university_growth(inputs.curated(spark, data_dir))
+
+
 def country_core_universities(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.country_core_universities(inputs.curated(spark, data_dir))
 

@@ -70,7 +70,9 @@ def file_manifest(docs: DataFrame) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed project) and ``well_formed`` to each document row."""
-    parsed = docs.withColumn("doc", F.from_xml(F.col("body"), PROJECT_SCHEMA, _OPTIONS))
+    # Behind a generator, Spark parses once; otherwise a filter on the result would parse again.
+    doc = F.explode(F.array(F.from_xml(F.col("body"), PROJECT_SCHEMA, _OPTIONS)))
+    parsed = docs.select("*", doc.alias("doc"))
     ok = F.col(f"doc.{_CORRUPT}").isNull() & F.col("body").rlike(_ENDS_WITH_ROOT)
     return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
 

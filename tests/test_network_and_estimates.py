@@ -241,3 +241,27 @@ def test_crosswalk_by_brute_force(spark, sf_small):
     want = {x: (-b[1], b[0], len(projects[x])) for x, b in best.items()}
     got = {r.part_rcn: (r.org_id, r.n_projects, r.n_xml_projects) for r in batch.xml_csv_org_crosswalk(spark, sf_small).collect()}
     assert got == want
+
+
+def test_components_of_unlinked_and_empty_tables_and_long_chains(spark):
+    schema = "proj_rcn long, part_id long"
+    run = lambda rows: {r.part_id: (r.component, r.component_size)
+                        for r in network.connected_components(spark.createDataFrame(rows, schema)).collect()}
+    assert run([]) == {}
+    assert run([(1, 5), (2, 6), (2, None)]) == {5: (5, 1), 6: (6, 1)}
+    chain = [(p, p + side) for p in range(400) for side in (0, 1)]
+    assert run(chain) == {i: (0, 401) for i in range(401)}
+
+
+def test_ranks_without_links_and_an_iteration_limit(spark):
+    schema = "proj_rcn long, part_id long"
+    alone = spark.createDataFrame([(1, 5), (2, 6)], schema)
+    assert [round(r.rank, 6) for r in network.weighted_pagerank(alone).collect()] == [0.5, 0.5]
+    path = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4)], schema)
+    with pytest.raises(RuntimeError):
+        network.weighted_pagerank(path, max_iterations=1)
+
+
+def test_groups_of_a_hundred_are_counted_exactly(spark):
+    rows = spark.range(300_000).selectExpr("string(id div 100) AS country", "id * 7919 AS part_id")
+    assert analytics.approx_distinct_orgs_by_country(rows).where("n_orgs_est <> 100").count() == 0
