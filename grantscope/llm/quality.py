@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -18,22 +19,30 @@ BUCKETS = 1 << 18
 MIN_DOCUMENTS = 10
 
 
+@lru_cache(maxsize=200_000)
+def _traits(word: str) -> tuple[int, bool, bool]:
+    """The word's hash bucket, and whether it is in capitals or holds signs besides punctuation."""
+    plain = word.strip(".,;:!?\"'()")
+    return crc32(plain.lower().encode()) % BUCKETS, word.isupper(), len(word) > len(plain) + 1 or not plain.isalnum()
+
+
 def features(text: str) -> np.ndarray:
     """The hash buckets of a text's words, and of how it is written.
 
-    Besides each word in lower case there are signs of junk: how much of the text is capitals,
-    symbols and its commonest word, each in tenths.
+    Besides each word in lower case there are signs of junk: which share of the words is in
+    capitals, holds symbols or is the commonest word, each in tenths.
     """
-    words = text.split()
-    plain = Counter(w.strip(".,;:!?\"'()").lower() for w in words)
-    letters = sum(map(str.isalpha, text)) or 1
-    style = {
-        "capitals": sum(map(str.isupper, text)) / letters,
-        "symbols": 1 - letters / max(1, len("".join(words))),
-        "repeats": max(plain.values(), default=0) / max(1, len(words)),
-    }
-    names = [*plain, *(f"<{name} {int(10 * share)}>" for name, share in style.items())]
-    return np.unique(np.array([crc32(n.encode()) % BUCKETS for n in names], dtype=np.int64))
+    words = Counter(text.split())
+    total = max(1, words.total())
+    buckets, capitals, symbols = set(), 0, 0
+    for word, times in words.items():
+        bucket, in_capitals, has_symbols = _traits(word)
+        buckets.add(bucket)
+        capitals += times * in_capitals
+        symbols += times * has_symbols
+    style = {"capitals": capitals, "symbols": symbols, "repeats": max(words.values(), default=0)}
+    buckets.update(crc32(f"<{name} {10 * n // total}>".encode()) % BUCKETS for name, n in style.items())
+    return np.fromiter(buckets, dtype=np.int64, count=len(buckets))
 
 
 @dataclass
