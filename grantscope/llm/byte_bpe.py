@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import cache
-from hashlib import sha256
 
 import duckdb
 import numpy as np
