@@ -8,35 +8,43 @@ Run from the command line::
 from __future__ import annotations
 
 import argparse
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grantscope.operators.building import curate
 from grantscope.plans import inputs
-from grantscope.schemas import CURATED_COLUMNS, PARTICIPATION_COLUMNS, XML_ROW_COLUMNS
 from grantscope.sources.csv_files import render_export, write_semicolon_csv
-from grantscope.sources.snapshots import load_snapshot, save_snapshot
-from grantscope.sources.xml_documents import organisation_rows, rejected_documents
+from grantscope.sources.snapshots import save_snapshot
+from grantscope.sources.xml_documents import organisation_rows, parse_documents, read_xml_folder, rejected_documents
 
 
-def import_xml_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
-    """Parse the documents once, save rows (by source) and rejects, and reload both.
+def import_documents(docs: DataFrame, out_dir: str) -> dict[str, DataFrame]:
+    """Parse ``docs(file_name, source, body)``, save rows (by source) and rejects, and reload both.
 
     The parsed documents are saved first, so rows and rejects come from one parse.
     """
-    parsed_path = f"{out_dir}/parsed"
-    save_snapshot(inputs.parsed_documents(spark, data_dir).drop("body"), parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    save_snapshot(organisation_rows(parsed), f"{out_dir}/xml_rows", partition_by=["source"])
-    save_snapshot(rejected_documents(parsed), f"{out_dir}/xml_rejects")
+    parsed = save_snapshot(parse_documents(docs).drop("body"), f"{out_dir}/parsed")
     return {
-        "rows": load_snapshot(spark, f"{out_dir}/xml_rows", XML_ROW_COLUMNS),
-        "rejects": load_snapshot(spark, f"{out_dir}/xml_rejects", ["file_name", "source"]),
+        "rows": save_snapshot(organisation_rows(parsed), f"{out_dir}/xml_rows", ["source"]),
+        "rejects": save_snapshot(rejected_documents(parsed), f"{out_dir}/xml_rejects"),
     }
 
 
+def import_xml_snapshot(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Import the stored documents of ``data_dir``."""
+    return import_documents(inputs.documents(spark, data_dir), out_dir)
+
+
+def import_xml_folders(spark: SparkSession, folders: dict[str, str], out_dir: str) -> dict[str, DataFrame]:
+    """Import folders of XML files; ``folders`` maps each source tag to its folder."""
+    docs = [read_xml_folder(spark, path, source) for source, path in folders.items()]
+    return import_documents(reduce(DataFrame.unionByName, docs), out_dir)
+
+
 def write_participation_tables(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Write typed exports, raw, active and curated tables and the curated CSV export."""
-    paths = {}
+    paths, saved = {}, {}
     tables = {
         "projects": inputs.projects(spark, data_dir),
         "participants": inputs.participants(spark, data_dir),
@@ -46,13 +54,9 @@ def write_participation_tables(spark: SparkSession, data_dir: str, out_dir: str)
     }
     for name, df in tables.items():
         paths[name] = f"{out_dir}/{name}"
-        save_snapshot(df, paths[name], partition_by=["framework"])
+        saved[name] = save_snapshot(df, paths[name], ["framework"])
     paths["curated"] = f"{out_dir}/curated"
-    from grantscope.operators.building import curate
-
-    active = load_snapshot(spark, paths["active"], PARTICIPATION_COLUMNS)
-    save_snapshot(curate(active, inputs.cohort(spark, data_dir)), paths["curated"], ["framework"])
-    curated = load_snapshot(spark, paths["curated"], CURATED_COLUMNS)
+    curated = save_snapshot(curate(saved["active"], inputs.cohort(spark, data_dir)), paths["curated"], ["framework"])
     paths["curated_csv"] = f"{out_dir}/curated_csv"
     write_semicolon_csv(render_export(curated), paths["curated_csv"])
     return paths

@@ -7,15 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 
-def save_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Write ``df`` to ``path``; partitioning lets later reads prune, e.g. by source."""
+def save_snapshot(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write ``df`` to ``path`` and return it as reloaded from there, columns and types unchanged.
+
+    Partitioning lets later reads prune, e.g. by source.
+    """
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-
-
-def load_snapshot(spark: SparkSession, path: str, columns: Sequence[str] = ()) -> DataFrame:
-    """Reload a snapshot, with columns in the given order if any are named."""
-    df = spark.read.parquet(path)
-    return df.select(*columns) if columns else df
+    # An empty partitioned table has no files that a schema could be read from.
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -4,7 +4,8 @@ Documents arrive as rows ``(file_name, source, body)``, either from a stored tab
 folder of files (:func:`read_xml_folder`).  ``from_xml`` parses each body with a declared schema,
 so there is no inference pass.  Elements that may repeat are declared as arrays and the first
 one is taken, matching "first element in document order"; text keeps its surrounding spaces.
-Bodies that are not well-formed come back flagged, which feeds the quarantine.
+Each body is parsed inside an outer element, which shows whether it has exactly one root and no
+text beside it.  Bodies that are not well-formed come back flagged, which feeds the quarantine.
 """
 
 from __future__ import annotations
@@ -41,6 +42,12 @@ PROJECT_SCHEMA = T.StructType([
     T.StructField("relations", T.ArrayType(T.StructType([
         T.StructField("associations", T.ArrayType(_ASSOCIATIONS)),
     ]))),
+])
+# What the outer element holds: projects, roots of any other name, and text outside of them.
+_OUTER = T.StructType([
+    T.StructField("project", T.ArrayType(PROJECT_SCHEMA)),
+    T.StructField("other", T.ArrayType(T.StringType())),
+    T.StructField("stray_text", T.StringType()),
     T.StructField(_CORRUPT, T.StringType()),
 ])
 _OPTIONS = {
@@ -49,9 +56,14 @@ _OPTIONS = {
     "attributePrefix": "_",
     "ignoreSurroundingSpaces": "false",
     "ignoreNamespace": "true",
+    "wildcardColName": "other",
+    "valueTag": "stray_text",
 }
-# The document must end with the root's end tag (or be one empty root element).
-_ENDS_WITH_ROOT = r"(</([A-Za-z_][-\w.]*:)?project\s*>|<([A-Za-z_][-\w.]*:)?project(\s[^<>]*)?/>)\s*$"
+# What may stand before the root only: the XML declaration and a document type.
+_PROLOG = r"^\x{FEFF}?(<\?xml\s[^>]*\?>)?((?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*)(<!DOCTYPE\s[^\[>]*(\[[^\]]*\]\s*)?>)?"
+# An escaped "<" is kept apart from markup by a private-use character while the text is parsed.
+_ESCAPED_LESS_THAN = r"&lt;|&#0*60;|&#x0*3[cC];"
+_LESS_THAN = "\ue000"
 
 
 def read_xml_folder(spark: SparkSession, path: str, source: str) -> DataFrame:
@@ -70,11 +82,16 @@ def file_manifest(docs: DataFrame) -> DataFrame:
 
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed project) and ``well_formed`` to each document row."""
+    body = F.regexp_replace(F.regexp_replace("body", _PROLOG, "$2"), _ESCAPED_LESS_THAN, _LESS_THAN)
+    outer = F.from_xml(F.concat(F.lit("<documents>"), body, F.lit("</documents>")), _OUTER, _OPTIONS)
     # Behind a generator, Spark parses once; otherwise a filter on the result would parse again.
-    doc = F.explode(F.array(F.from_xml(F.col("body"), PROJECT_SCHEMA, _OPTIONS)))
-    parsed = docs.select("*", doc.alias("doc"))
-    ok = F.col(f"doc.{_CORRUPT}").isNull() & F.col("body").rlike(_ENDS_WITH_ROOT)
-    return parsed.withColumn("well_formed", F.coalesce(ok, F.lit(False)))
+    parsed = docs.select("*", F.explode(F.array(outer)).alias("outer"))
+    roots = sum(F.coalesce(F.array_size(f"outer.{name}"), F.lit(0)) for name in ("project", "other"))
+    stray = F.coalesce(F.col("outer.stray_text"), F.lit("")).rlike(r"\S")
+    ok = F.col(f"outer.{_CORRUPT}").isNull() & (roots == 1) & ~stray
+    return parsed.select(
+        *docs.columns, _first(F.col("outer.project")).alias("doc"), F.coalesce(ok, F.lit(False)).alias("well_formed")
+    )
 
 
 def rejected_documents(parsed: DataFrame) -> DataFrame:
@@ -86,6 +103,14 @@ def _first(arr: Column) -> Column:
     return F.get(arr, 0)
 
 
+def _text(arr: Column) -> Column:
+    """The text of the first element, without the tags of elements inside it.
+
+    Tags written inside a CDATA section are taken for such elements.
+    """
+    return F.translate(F.regexp_replace(_first(arr), "<[^>]*>", ""), _LESS_THAN, "<")
+
+
 def _flat(arr: Column, field) -> Column:
     """Concatenate ``field(x)`` over the elements of ``arr``, skipping absent ones."""
     return F.flatten(F.filter(F.transform(arr, field), lambda a: a.isNotNull()))
@@ -98,10 +123,10 @@ def _project_columns() -> list[Column]:
     return [
         F.col("source"),
         F.col("file_name").alias("handle"),
-        _first(doc["rcn"]).alias("rcn"),
-        _first(doc["acronym"]).alias("acro"),
-        _first(doc["title"]).alias("title"),
-        _first(_flat(calls, lambda c: c["identifier"])).alias("call_id"),
+        _text(doc["rcn"]).alias("rcn"),
+        _text(doc["acronym"]).alias("acro"),
+        _text(doc["title"]).alias("title"),
+        _text(_flat(calls, lambda c: c["identifier"])).alias("call_id"),
         parse_decimal_point(_first(doc["totalCost"])).alias("total_cost"),
         lenient_date(_first(doc["startDate"])).alias("start_date"),
         lenient_date(_first(doc["endDate"])).alias("end_date"),
@@ -109,7 +134,10 @@ def _project_columns() -> list[Column]:
 
 
 def project_fields(parsed: DataFrame) -> DataFrame:
-    """One row of project-level fields per well-formed document, organisations or not."""
+    """One row of project-level fields per well-formed document, organisations or not.
+
+    A document whose root is not ``project`` has no such fields: they are null.
+    """
     return parsed.filter("well_formed").select(*_project_columns())
 
 
@@ -129,9 +157,9 @@ def organisation_rows(parsed: DataFrame, with_position: bool = False) -> DataFra
     terminated = org["_terminated"]
     rows = exploded.select(
         *XML_PROJECT_COLUMNS,
-        _first(org["rcn"]).alias("part_rcn"),
-        _first(org["legalName"]).alias("part_legal_name"),
-        _first(_flat(org["address"], lambda a: a["country"])).alias("part_country"),
+        _text(org["rcn"]).alias("part_rcn"),
+        _text(org["legalName"]).alias("part_legal_name"),
+        _text(_flat(org["address"], lambda a: a["country"])).alias("part_country"),
         parse_decimal_point(org["_ecContribution"]).alias("part_contr"),
         F.when(F.coalesce(kind == "coordinator", F.lit(False)), F.lit("Y")).otherwise(F.lit("N")).alias("part_is_coord"),
         F.when(terminated == "true", F.lit(True)).when(terminated == "false", F.lit(False)).alias("part_terminated"),

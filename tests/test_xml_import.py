@@ -11,7 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from grantscope.plans import batch
-from grantscope.sources.xml_documents import organisation_rows, parse_documents, read_xml_folder, rejected_documents
+from grantscope.plans.pipeline import import_xml_folders
+from grantscope.sources.xml_documents import (
+    organisation_rows, parse_documents, project_fields, rejected_documents,
+)
 from tests.comparison import rows_bag
 
 GOLDEN = """<?xml version="1.0" encoding="UTF-8"?>
@@ -65,7 +68,7 @@ def _path(el, names):
 def _text(els):
     if not els:
         return None
-    return els[0].text or ""
+    return "".join(els[0].itertext())
 
 
 def _number(text):
@@ -151,20 +154,49 @@ def test_golden_document(spark):
     assert {r.end_date for r in golden} == {None}
     assert [(r.handle, r.part_is_coord, r.acro, r.total_cost) for r in rows if r.handle == "d.xml"] == [("d.xml", "N", "", None)]
     assert sorted(r.file_name for r in rejected_documents(parsed).collect()) == ["c.xml", "e.xml"]
-    fields = {r.handle: r for r in batch.project_fields(parsed).collect()} if hasattr(batch, "project_fields") else None
-    assert fields is None or "b.xml" in fields
+    assert {r.handle for r in project_fields(parsed).collect()} == {"a.xml", "b.xml", "d.xml"}
     want_rows, want_rejects = brute_force(items)
     assert rows_bag(organisation_rows(parsed).collect()) == rows_bag(want_rows)
     assert sorted(want_rejects) == [("c.xml", "h2020"), ("e.xml", "h2020")]
 
 
-def test_folder_of_files(spark, scratch):
-    for name, body in (("x1.xml", GOLDEN), ("x2.xml", TRUNCATED)):
-        with open(os.path.join(scratch, name), "w", encoding="utf-8") as f:
+# Made-up bodies, many of them deliberately broken.
+A = "<project><title>a</title></project>"
+BODIES = [
+    A, f"\n{A}\n", f"<?xml version='1.0'?>{A}<!-- end --> <?note x?>", f"<?xml version='1.0'?>\n<!-- x -->\n<!DOCTYPE project>\n{A}",
+    f"<!DOCTYPE project [<!ELEMENT title ANY>]>{A}", "<project/>", "<grant/>", "<project><title/></project>",
+    "<project><title>foo <b>x &amp; &lt;y&gt;</b> bar &#60; <!-- z -->c</title></project>",
+    A + A, "<grant/><grant/>", A + "text", "text" + A + "\n", f"<!-- x --> text {A}", A + "<junk>", A + "text</project>",
+    A[:20], "<project><title>a</project>", f" <?xml version='1.0'?>{A}", A + "<?xml version='1.0'?>", "<![CDATA[x]]>" + A, "", " ",
+]
+
+
+def test_well_formed_documents_are_told_from_others(spark):
+    parsed = parse_documents(_docs(spark, [(str(i), "fp7", body) for i, body in enumerate(BODIES)] + [("null", "fp7", None)]))
+    want, rejected = {}, {"null"}
+    for i, body in enumerate(BODIES):
+        try:
+            want[str(i)] = _text(_children(ET.fromstring(body), "title"))
+        except ET.ParseError:
+            rejected.add(str(i))
+    assert {r.handle: r.title for r in project_fields(parsed).collect()} == want
+    assert {r.file_name for r in rejected_documents(parsed).collect()} == rejected
+    plan = organisation_rows(parsed)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_xml") == 1
+
+
+def test_folders_of_files(spark, scratch):
+    for name, body in (("fp7/x1.xml", GOLDEN), ("fp7/x2.xml", TRUNCATED), ("h2020/x1.xml", NO_TYPE), ("bad/x3.xml", TRUNCATED)):
+        os.makedirs(os.path.dirname(f"{scratch}/{name}"), exist_ok=True)
+        with open(f"{scratch}/{name}", "w", encoding="utf-8") as f:
             f.write(body)
-    parsed = parse_documents(read_xml_folder(spark, scratch, "fp7"))
-    assert organisation_rows(parsed).count() == 3
-    assert [r.file_name for r in rejected_documents(parsed).collect()] == ["x2.xml"]
+    folders = {source: f"{scratch}/{source}" for source in ("fp7", "h2020")}
+    found = import_xml_folders(spark, folders, f"{scratch}/out")
+    assert Counter((r.source, r.handle) for r in found["rows"].collect()) == {("fp7", "x1.xml"): 3, ("h2020", "x1.xml"): 1}
+    assert [tuple(r) for r in found["rejects"].collect()] == [("x2.xml", "fp7")]
+    nothing = import_xml_folders(spark, {"fp7": f"{scratch}/bad"}, f"{scratch}/none")
+    assert nothing["rows"].schema == found["rows"].schema
+    assert (nothing["rows"].count(), nothing["rejects"].count()) == (0, 1)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
@@ -183,7 +215,7 @@ def test_stored_documents_match_brute_force(spark, folder):
 
 
 def test_first_n_files_takes_first_names_per_source(spark, sf_small):
-    rows = batch.first_n_files(spark, sf_small, n=5) if "n" in batch.first_n_files.__code__.co_varnames else None
+    rows = batch.first_n_files(spark, sf_small, n=5)
     docs = pq.read_table(f"{sf_small}/project_docs.parquet").to_pylist()
     chosen = set()
     for src in {d["source"] for d in docs}:
