@@ -81,6 +81,8 @@ def _hits(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFra
     if known is prints:
         # The fingerprints meet in a shuffle, which should carry stretches instead of whole texts.
         segments = segments.withColumn("words", stretch).withColumn("stretch", F.col("words"))
+        # Rows of whole texts stay whatever they meet; a number of their own spreads them over all tasks.
+        segments = segments.withColumn("print", F.coalesce("print", "row"))
     found = segments.join(known.withColumn("known", F.lit(True)), "print", "left").where("known OR start < 0")
     if known is not prints:
         found = found.withColumn("stretch", stretch)
@@ -98,14 +100,17 @@ def _hits(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFra
         .agg(F.collect_list("at").alias("places"), F.flatten(F.collect_set("items")).alias("items"))
     )
     place = lambda at: F.struct((F.col("start") + at).alias("start"), (F.col("start") + at + window).alias("end"))
-    none = F.array()
-    return found.join(matched, "stretch", "left").where("places IS NOT NULL OR start < 0").select(
+    hits = found.join(matched, "stretch").select(
+        "row", "doc_id", "n_words", F.transform("places", place).alias("hits"), "items"
+    )
+    # Kept out of the join: without a stretch, the rows of all texts would meet in one task.
+    return hits.unionByName(found.where("start < 0").select(
         "row",
         "doc_id",
         "n_words",
-        F.coalesce(F.transform("places", place), none.cast("array<struct<start: int, end: int>>")).alias("hits"),
-        F.coalesce("items", none.cast("array<string>")).alias("items"),
-    )
+        F.array().cast("array<struct<start: int, end: int>>").alias("hits"),
+        F.array().cast("array<string>").alias("items"),
+    ))
 
 
 def _windows(words: str, size: int) -> Column:
