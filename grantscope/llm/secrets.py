@@ -37,7 +37,16 @@ BARE = Rule(
     "bare", r"(?<![A-Za-z0-9_-])[A-Za-z0-9_-]{24,}+", 0, 24, ("[A-Z]", "[a-z]", "[0-9].*[0-9].*[0-9]")
 )
 
+# A credential's document is known by the text up to this many characters around it, without the
+# nearest ones: separate documents may quote the same lines of a manual.
+AROUND, QUOTED = 400, 60
+# All runs of three words, overlapping.
+THREE_WORDS = r"(?=(\S+\s+\S+\s+\S+))\S+"
+# Runs of words kept for each credential, those with the smallest hashes.
+MARKS = 8
+
 SPAN = "struct<start: int, rank: int, end: int, kind: string, value: bigint>"
+FIELDS = ("start", "rank", "end", "kind", "value")
 
 
 def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) -> DataFrame:
@@ -49,10 +58,11 @@ def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) ->
     strings are always listed.  A ``bare`` token, a long mix of digits and both letter cases
     without any such sign, is listed only if it is live.
 
-    A value is an example if at least ``example_owners`` owners have it: keys from documentation
-    are copied everywhere.  It is ``live`` if fewer do; a credential that one owner repeats in many
-    documents stays live.  Documents without owner count as one owner.  A null text counts as
-    empty.  Repeated rows get a result each.
+    A value is an example if at least ``example_owners`` owners have it, each in a document of its
+    own: keys from documentation are copied everywhere.  It is ``live`` if fewer do; a credential
+    that one owner repeats in many documents stays live, and so does one in a document of which many
+    owners hold exact or near copies.  Documents without owner count as one owner.  A null text
+    counts as empty.  Repeated rows get a result each.
 
     Values are compared by hash.  Distinct owners are combined before each shuffle, so a value in
     a third of all documents is counted like any other.
@@ -63,17 +73,19 @@ def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) ->
         F.coalesce(F.col(owner).cast("string"), F.lit("")).alias("owner"),
         F.concat(*(_spans(rank, rule) for rank, rule in enumerate(RULES))).alias("spans"),
         _spans(len(RULES), BARE).alias("bare"),
+        "text",
     )
     apart = lambda b: ~F.exists("spans", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"]))
+    marked = lambda s: F.struct(*(s[c].alias(c) for c in FIELDS), _marks(s["start"], s["end"]).alias("marks"))
+    spans = F.transform(F.concat("spans", F.filter("bare", apart)), marked)
     found = stored(
-        found.select("row", "doc_id", "owner", F.concat("spans", F.filter("bare", apart)).alias("spans")),
+        found.select("row", "doc_id", "owner", spans.alias("spans")),
         "secret-candidates",
     )
     candidates = found.select("row", "owner", F.inline("spans"))
-    owners = candidates.select("value", "owner").distinct().groupBy("value").count()
-    live = F.col("count") < example_owners
+    live = F.col("example").isNull()
     judged = (
-        candidates.join(owners, "value")
+        candidates.join(_examples(candidates, example_owners), "value", "left")
         .where(live | (F.col("kind") != BARE.kind))
         .groupBy("row")
         .agg(F.sort_array(F.collect_list(F.struct("start", "rank", "end", "kind", live.alias("live")))).alias("spans"))
@@ -84,6 +96,42 @@ def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) ->
     )
 
 
+def _marks(start: Column, end: Column) -> Column:
+    """Hashes that tell the document around a credential, most of them shared by its near copies."""
+    text, first = F.col("text"), F.greatest(start - AROUND, F.lit(0))
+    before = text.substr(first + 1, F.greatest(start - QUOTED - first, F.lit(0)))
+    after = text.substr(end + QUOTED + 1, F.lit(AROUND - QUOTED))
+    runs = F.regexp_extract_all(F.concat(before, F.lit(" "), after), F.lit(THREE_WORDS), F.lit(1))
+    # Short texts have few runs of words or none, and are known by all that stands there.
+    whole = F.xxhash64(text.substr(first + 1, start - first), text.substr(end + 1, F.lit(AROUND)))
+    hashes = F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
+    return F.slice(F.concat(hashes, F.array(whole)), 1, MARKS)
+
+
+def _examples(candidates: DataFrame, example_owners: int) -> DataFrame:
+    """The values that enough owners have in documents of their own, as ``(value, example)``.
+
+    Places that share a mark belong to one document, named by the smallest first mark among them.
+    A document that several owners hold counts for one of them, chosen by hash.
+    """
+    places = candidates.select("value", "owner", "marks").distinct()
+    spread = (
+        places.select("value", "owner").distinct().groupBy("value").count()
+        .where(F.col("count") >= example_owners).select("value")
+    )
+    marks = places.join(spread, "value", "left_semi").withColumn("mark", F.explode("marks"))
+    named = marks.groupBy("value", "mark").agg(F.min(F.col("marks")[0]).alias("document"))
+    documents = marks.join(named, ["value", "mark"]).groupBy("value", "owner", "marks").agg(F.min("document").alias("document"))
+    return (
+        documents.groupBy("value", "document")
+        .agg(F.min_by("owner", F.xxhash64("document", "owner")).alias("owner"))
+        .select("value", "owner").distinct()
+        .groupBy("value").count()
+        .where(F.col("count") >= example_owners)
+        .select("value", F.lit(True).alias("example"))
+    )
+
+
 def _spans(rank: int, rule: Rule) -> Column:
     """All matches of a rule with their offsets, as built-in expressions over ``text``.
 
