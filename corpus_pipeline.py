@@ -27,9 +27,14 @@ def _keep(docs: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop texts in no language: null, or without a letter."""
-    found = language.identify(docs, language.train(docs)).where(F.col("lang_pred") != language.UNKNOWN)
-    return _keep(docs, found)
+    """Drop texts in no language: null, or without a letter.
+
+    Where no document names its language, none can be learned, and every text with a letter stays.
+    """
+    model = language.train(docs)
+    if not model.languages:
+        return _keep(docs, docs.where(F.col("text").rlike(r"\p{L}")))
+    return _keep(docs, language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from corpus_pipeline import identify_language
 from grantscope.llm.language import identify, train
 from grantscope.sources.tables import read_table
 
@@ -27,3 +28,9 @@ def test_texts_without_letters_and_empty_tables(spark):
     nothing = train(docs.where("false"))
     assert {r.lang_pred for r in identify(docs, nothing).collect()} == {"und"}
     assert identify(docs.where("false"), nothing).count() == 0
+
+
+def test_unlabelled_documents_stay_in_the_corpus(spark):
+    made_up = [(1, "the cat and the dog", None), (2, "Ελλάδα", None), (3, None, None), (4, "12 + 34", None), (5, "", None)]
+    docs = spark.createDataFrame(made_up, "doc_id long, text string, lang string")
+    assert {r.doc_id for r in identify_language(spark, docs, "").collect()} == {1, 2}
