@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from grantscope.llm.runs import Unions, key_runs
 from grantscope.operators.components import connected_components
-from grantscope.session import stored
+from grantscope.session import broadcast_if_small, stored
 
 # Bits of each sort key; more than any table needs to tell its vectors' neighbourhoods apart.
 KEY_BITS = 48
@@ -21,7 +22,7 @@ TILE_ROWS = 2048
 
 
 def near_duplicate_vectors(
-    vectors: DataFrame, min_cosine: float = 0.93, passes: int = 12, window: int = 256
+    vectors: DataFrame, min_cosine: float = 0.93, passes: int = 12, window: int = 256, recall: float = 0.999
 ) -> DataFrame:
     """Link vectors of ``vectors(vec_id, embedding, label)`` with a cosine of ``min_cosine`` or more.
 
@@ -33,9 +34,9 @@ def near_duplicate_vectors(
 
     Each pass sorts the vectors by the signs of random projections, written one after another, and
     compares each with at least ``window`` neighbours before it in double precision.  A pair is
-    missed only if it is far apart in every pass: two vectors at cosine c agree in each sign with
-    probability 1 - arccos(c) / pi, and need about log2(rows of the label / window) equal leading
-    signs in one pass.  Raise ``passes`` for much larger labels.
+    missed only if it is far apart in every pass.  Each label gets as many passes as its number of
+    different vectors demands, and at least ``passes``, so that a pair at a cosine of ``min_cosine``
+    is found with probability ``recall`` among evenly spread vectors; see ``passes_needed``.
 
     Equal vectors are compared as one class.  Links are then counted exactly, by comparing all
     classes of a component in tiles; only counts leave a tile.  This work grows with the square of
@@ -59,7 +60,7 @@ def near_duplicate_vectors(
         ),
         "vector-classes",
     )
-    components = connected_components(_pass_links(classes, min_cosine, passes, window))
+    components = connected_components(_pass_links(classes, min_cosine, passes, window, recall))
     members = classes.join(components, "node", "left").withColumn(
         "component", F.coalesce("component", "node")
     )
@@ -89,15 +90,33 @@ def _unit_rows(embeddings: pd.Series) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _pass_links(classes: DataFrame, min_cosine: float, passes: int, window: int) -> DataFrame:
+def passes_needed(rows: int, min_cosine: float, window: int, recall: float) -> int:
+    """Passes after which a pair at ``min_cosine`` among ``rows`` vectors is found with ``recall``.
+
+    Two vectors at cosine c agree in each sign with probability 1 - arccos(c) / pi, and need about
+    log2(rows / window) equal leading signs to be neighbours in one pass.
+    """
+    agree = 1 - math.acos(min(1.0, max(0.0, min_cosine))) / math.pi
+    found = agree ** math.log2(max(1.0, rows / window))
+    return 1 if found >= recall else math.ceil(math.log(1 - recall) / math.log1p(-found))
+
+
+def _pass_links(
+    classes: DataFrame, min_cosine: float, passes: int, window: int, recall: float
+) -> DataFrame:
     """Links ``(src, dst)`` between classes found near each other in some pass."""
+    sized = classes.select("node", "label", "embedding", F.size("embedding").alias("size"))
+    # Only labels with more vectors than a window holds can need further passes.
+    counts = sized.groupBy("label", "size").agg(F.count("*").alias("rows")).where(F.col("rows") > window)
+    needed = partial(passes_needed, min_cosine=min_cosine, window=window, recall=recall)
     schema = "pass int, label {}, size int, key long, node long, embedding {}".format(
         *(classes.schema[c].dataType.simpleString() for c in ("label", "embedding"))
     )
     order = ["pass", "label", "size", "key", "node"]
     return (
-        classes.select("node", "label", "embedding")
-        .mapInPandas(partial(_pass_keys, passes=passes), schema)
+        sized.join(broadcast_if_small(counts), ["label", "size"], "left")
+        .select("node", "label", "embedding", "size", F.coalesce("rows", F.lit(0)).alias("rows"))
+        .mapInPandas(partial(_pass_keys, passes=passes, needed=needed), schema)
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .mapInPandas(
@@ -106,14 +125,18 @@ def _pass_links(classes: DataFrame, min_cosine: float, passes: int, window: int)
     )
 
 
-def _pass_keys(batches: Iterator[pd.DataFrame], passes: int) -> Iterator[pd.DataFrame]:
-    """Every vector once per pass, with the signs of that pass's random projections as a number."""
+def _pass_keys(
+    batches: Iterator[pd.DataFrame], passes: int, needed: Callable[[int], int]
+) -> Iterator[pd.DataFrame]:
+    """Every vector once per pass, with the signs of that pass's random projections as a number.
+
+    ``rows`` vectors of a label take ``needed(rows)`` passes, and at least ``passes``.
+    """
     weights = 1 << np.arange(KEY_BITS - 1, -1, -1, dtype=np.int64)
     for batch in batches:
-        sizes = batch["embedding"].map(len)
-        for size, rows in batch.groupby(sizes):
+        for (size, count), rows in batch.groupby(["size", "rows"]):
             units = _unit_rows(rows["embedding"])
-            for number in range(passes):
+            for number in range(max(passes, needed(count))):
                 planes = np.random.default_rng([number, size]).standard_normal((size, KEY_BITS))
                 yield pd.DataFrame({
                     "pass": number,

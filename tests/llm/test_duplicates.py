@@ -94,3 +94,17 @@ def test_vectors_match_brute_force(spark):
         component = want.get(r.vec_id, r.vec_id)
         assert (r.n_links, r.component_id, r.kept) == (links.get(r.vec_id, 0), component, component == r.vec_id)
     assert near_duplicate_vectors(table.where("false")).count() == 0
+
+
+def test_pairs_in_a_large_label_are_found(spark):
+    # Made-up vectors: lone pairs just within the limit, in a label much larger than the window.
+    rng = np.random.default_rng(4)
+    first, other = rng.standard_normal((2, 1000, 32))
+    first /= np.linalg.norm(first, axis=1)[:, None]
+    other -= (other * first).sum(axis=1)[:, None] * first
+    other /= np.linalg.norm(other, axis=1)[:, None]
+    second = 0.931 * first + (1 - 0.931**2) ** 0.5 * other
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(np.concatenate([first, second]))]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = near_duplicate_vectors(table, passes=1, window=32).where("n_links > 0").count() / len(rows)
+    assert found >= 0.995
