@@ -32,20 +32,34 @@ DISGUISED_CHARACTER = re.compile("[%s]" % re.escape("".join(map(chr, CHARACTERS)
 DIGITS = ("zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine")
 DIGIT = "|".join(DIGITS)
 SPELLED_NUMBER = re.compile(
-    rf"\b(?:(?:{DIGIT}|[0-9]++)[ .-]{{1,3}}){{3,}}(?:{DIGIT}|[0-9]+)\b", re.IGNORECASE | re.ASCII
+    rf"\b(?:(?:{DIGIT}|[0-9]++)(?:[ .-]{{1,3}}| +dot +)){{3,}}(?:{DIGIT}|[0-9]+)\b", re.IGNORECASE | re.ASCII
 )
+# Four numbers parted by dots, each in figures or as up to three digit words.
+IP_PART = rf"(?:[0-9]++|(?:{DIGIT})(?:[ -]{{1,3}}(?:{DIGIT})){{0,2}})"
+SPELLED_IP = re.compile(
+    rf"(?<![0-9A-Za-z+.]){IP_PART}(?:(?:\.| +dot +){IP_PART}){{3}}(?![0-9A-Za-z]|[ -]{{1,3}}(?:{DIGIT})\b)",
+    re.IGNORECASE | re.ASCII,
+)
+IP_WORD = re.compile(rf"{DIGIT}|dot|[0-9]+|\.", re.IGNORECASE | re.ASCII)
+NUMBER_DOT = re.compile(r"(?<=[0-9]) +dot +(?=[0-9])", re.IGNORECASE | re.ASCII)
 # "plus" directly before a digit, and each digit word, within a spelled number.
 PLUS_OR_DIGIT = re.compile(
     rf"\b(?:plus +(?=[0-9]|(?:{DIGIT})\b)|(?:{DIGIT})\b)", re.IGNORECASE | re.ASCII
 )
 BRACKETED_SIGN = re.compile(r" *[\[({<] *(at|dot) *[\])}>] *", re.IGNORECASE | re.ASCII)
-# The host of an address after a bare "at" or an @; see _host for what else it must hold.
-SPELLED_HOST = re.compile(
-    r"(?<=[A-Za-z0-9])(?: +at +|@)[A-Za-z0-9-]+(?:(?:\.| +dot +)[A-Za-z0-9-]+)+",
+# A mailbox name, and its host after a bare "at" or an @; see _address for what else they must hold.
+# What stands before a further "at" is no host but the next name: "look at jane dot doe at ...".
+# A name is read as a whole even if no host follows, so that long runs of "dot" are read only once.
+SPELLED_ADDRESS = re.compile(
+    r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?: +dot +[A-Za-z0-9._%+-]++)*+"
+    r"(?:(?: +at +|@)(?P<host>[A-Za-z0-9-]++(?:(?:\.| +dot +)[A-Za-z0-9-]++)++)(?! +at +[A-Za-z0-9-]+ +dot +|@))?",
     re.IGNORECASE | re.ASCII,
 )
 SPELLED_SIGN = re.compile(r" +(at|dot) +", re.IGNORECASE | re.ASCII)
 TOP_DOMAIN = re.compile(r"[ .][A-Za-z]{2,4}$")
+LONG_TOP_DOMAIN = re.compile(r"[ .][A-Za-z]{5,63}$")
+# "Look at the dot matrix" names no host.
+DETERMINER = re.compile(r"(?:an?|the|this|that|these|those|each|every|my|your|his|her|its|our|their) ", re.IGNORECASE)
 SIGNS = {"at": "@", "dot": "."}
 
 Span = tuple[int, int, int]  # start, position of the kind in KINDS, end
@@ -148,12 +162,13 @@ def disguised(text: str, plain: set[Span]) -> list[Span]:
     if not text.isascii() and DISGUISED_CHARACTER.search(text):
         rules.append((DISGUISED_CHARACTER, lambda m: m[0].translate(CHARACTERS)))
         lowered = text.translate(CHARACTERS).lower()
-    if SPELLED_NUMBER.search(lowered):
-        rules.append((PLUS_OR_DIGIT, _digit))
     if BRACKETED_SIGN.search(lowered):
         rules.append((BRACKETED_SIGN, lambda m: SIGNS[m[1].lower()]))
+        lowered = BRACKETED_SIGN.sub(lambda m: SIGNS[m[1]], lowered)
+    if SPELLED_NUMBER.search(lowered):
+        rules += (SPELLED_IP, _ip), (PLUS_OR_DIGIT, _digit), (NUMBER_DOT, lambda m: ".")
     if " dot " in lowered:
-        rules.append((SPELLED_HOST, _host))
+        rules.append((SPELLED_ADDRESS, _address))
     if not rules:
         return []
     clean = Rewritten(text)
@@ -168,8 +183,16 @@ def _digit(m: re.Match) -> str:
     return "+" if word.startswith("plus") else str(DIGITS.index(word))
 
 
-def _host(m: re.Match) -> str:
+def _ip(m: re.Match) -> str:
+    words = (word.lower() for word in IP_WORD.findall(m[0]))
+    return "".join("." if w == "dot" else str(DIGITS.index(w)) if w in DIGITS else w for w in words)
+
+
+def _address(m: re.Match) -> str:
     """An address must spell a dot and end like a domain; "look at example.com" is none."""
-    if " dot " not in m[0].lower() or not TOP_DOMAIN.search(m[0]):
+    host = m["host"]
+    if host is None or " dot " not in m[0].lower():
+        return m[0]
+    if not TOP_DOMAIN.search(host) and (not LONG_TOP_DOMAIN.search(host) or DETERMINER.match(host)):
         return m[0]
     return SPELLED_SIGN.sub(lambda sign: SIGNS[sign[1].lower()], m[0])
