@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grantscope.llm import byte_bpe, language, quality
+from grantscope.llm import byte_bpe, language, quality, quality_rules
 from grantscope.llm.chat import perspectives
 from grantscope.llm.decontamination import contamination
 from grantscope.llm.embeddings import near_duplicate_vectors
@@ -15,6 +15,7 @@ from grantscope.llm.personal_data import KINDS, personal_data
 from grantscope.llm.secrets import RULES, secrets
 from grantscope.llm.simhash import near_duplicate_documents
 from grantscope.llm.token_files import read_token_files, write_token_files
+from grantscope.llm.whitening import whiten
 from grantscope.session import run_folder
 from grantscope.sources.tables import read_table
 
@@ -138,3 +139,19 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every conversation, rendered once for each participant."""
     return perspectives(read_table(spark, data_dir, "conversations"))
+
+
+def quality_rules_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts that describe every document, and whether rules learned from rated ones keep it."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("good"))
+    return quality_rules.judge(docs, quality_rules.train(docs.join(labels, "doc_id")))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All usable vectors on their 32 largest components.
+
+    ``deviation`` is null where it exceeds a long, as it may from some ten million vectors on.
+    """
+    found = whiten(read_table(spark, data_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
