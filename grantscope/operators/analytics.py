@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.parsing import trimmed
@@ -82,13 +82,56 @@ def peer_comparison(cohort_funding: DataFrame) -> DataFrame:
     )
 
 
+def programme_codes() -> Column:
+    """The different codes of a ';'-separated programme list."""
+    return F.array_distinct(F.filter(F.transform(F.split("programme", ";"), trimmed), lambda p: p != ""))
+
+
+def programme_growth(curated: DataFrame, successors: DataFrame) -> DataFrame:
+    """Funding of each FP7 programme code, and of the H2020 programmes that succeed it.
+
+    ``successors(fp7_code, h2020_code)`` is many-to-many: an H2020 row counts once for an FP7 code,
+    however many of its codes succeed that one, and in full for each FP7 code.  Funding is added up
+    per programme list first, so only the few different lists are split and joined.
+    """
+    lists = curated.groupBy("framework", "programme").agg(F.sum("ec_contr").alias("contr"))
+    codes = lists.select("framework", "programme", "contr", F.explode(programme_codes()).alias("code"))
+    fp7 = codes.where("framework = 'FP7'").groupBy(F.col("code").alias("programme_code")).agg(F.sum("contr").alias("fp7_contr"))
+    succeeding = (
+        codes.where("framework = 'H2020'").join(successors, F.col("code") == F.col("h2020_code"))
+        .select("fp7_code", "programme", "contr").distinct()
+        .groupBy(F.col("fp7_code").alias("programme_code")).agg(F.sum("contr").alias("h2020_contr"))
+    )
+    amounts = [F.col(c).cast(TOTAL_TYPE).alias(c) for c in ("fp7_contr", "h2020_contr")]
+    ratio = F.col("h2020_contr").cast("double") / F.col("fp7_contr").cast("double") - 1
+    return fp7.join(succeeding, "programme_code", "left").select("programme_code", *amounts).withColumn(
+        "growth", F.when(F.col("fp7_contr") != 0, ratio)
+    )
+
+
+def member_networks(curated: DataFrame) -> DataFrame:
+    """Where each cohort member's project partners are: organisations and shared projects per city.
+
+    Partners are all rows of the member's projects but those of its own label.  Each project carries
+    the short set of its members, so its rows are never paired with each other.
+    """
+    rows = curated.select("proj_rcn", "part_id", "d_uni_acro", "country", "city").distinct()
+    members = (
+        rows.where("d_uni_acro IS NOT NULL").groupBy("proj_rcn")
+        .agg(F.collect_set("d_uni_acro").alias("members"))
+    )
+    partners = rows.withColumnRenamed("d_uni_acro", "own").join(members, "proj_rcn").select(
+        F.explode(F.filter("members", lambda m: ~m.eqNullSafe(F.col("own")))).alias("d_uni_acro"), "country", "city", "part_id", "proj_rcn"
+    )
+    return partners.groupBy("d_uni_acro", "country", "city").agg(
+        F.count_distinct("part_id").alias("n_orgs"), F.count_distinct("proj_rcn").alias("n_projects")
+    )
+
+
 def programme_participations(curated: DataFrame) -> DataFrame:
     """Rows and funding per single programme code of ';'-separated lists."""
-    codes = F.array_distinct(
-        F.filter(F.transform(F.split("programme", ";"), trimmed), lambda p: p != "")
-    )
     exploded = curated.filter(F.col("programme").isNotNull()).select(
-        "framework", F.explode(codes).alias("programme_code"), "ec_contr"
+        "framework", F.explode(programme_codes()).alias("programme_code"), "ec_contr"
     )
     return exploded.groupBy("framework", "programme_code").agg(
         F.count(F.lit(1)).alias("n"), F.sum("ec_contr").alias("total_contr")

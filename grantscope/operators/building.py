@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.rules import CITY_COUNTRY, COORDINATOR, DEDUPLICATED_FRAMEWORKS, STATUS_RECODE
@@ -41,14 +41,21 @@ def current_participants(
 ) -> DataFrame:
     """Participations that have not ended, with contact duplicates of some frameworks removed.
 
-    A null end flag counts as ended.  Rows of ``dedupe_frameworks`` that are equal over the ten
-    participant columns become one; other frameworks keep their repeats.
+    A null end flag counts as ended.
+    """
+    return without_contact_duplicates(participants.filter(F.col("end_of_part") == F.lit(False)), dedupe_frameworks)
+
+
+def without_contact_duplicates(
+    participants: DataFrame, dedupe_frameworks: Sequence[str] = DEDUPLICATED_FRAMEWORKS
+) -> DataFrame:
+    """Rows of ``dedupe_frameworks`` that are equal over the ten participant columns become one.
+
+    Other frameworks keep their repeats.
     """
-    live = participants.filter(F.col("end_of_part") == F.lit(False))
     dedupe = F.col("framework").isin(list(dedupe_frameworks))
-    once = live.filter(dedupe).dropDuplicates(["framework", *PARTICIPANT_COLUMNS])
-    kept = live.filter(~dedupe)
-    return once.unionByName(kept)
+    once = participants.filter(dedupe).dropDuplicates(["framework", *PARTICIPANT_COLUMNS])
+    return once.unionByName(participants.filter(~dedupe))
 
 
 def build_raw(projects: DataFrame, participants: DataFrame) -> DataFrame:
@@ -118,5 +125,18 @@ def current_project_versions(projects: DataFrame, key: str = "proj_rcn", version
     return best.select(*[F.col(key) if c == key else F.col(f"_best.{c}").alias(c) for c in projects.columns])
 
 
+def version_history(projects: DataFrame, key: str = "proj_rcn", version: str = "content_update") -> DataFrame:
+    """All distinct rows with their time of validity: adds ``valid_to`` and ``is_current``.
+
+    A row is valid from its ``version`` until the project's next later one; the latest are current.
+    Different rows of one version share their end, so only distinct times are put in order.
+    """
+    times = projects.select(key, version).distinct()
+    later = F.lead(version).over(Window.partitionBy(key).orderBy(version))
+    ends = times.select(key, version, later.alias("valid_to"))
+    history = projects.distinct().join(ends, [key, version])
+    return history.select(*projects.columns, "valid_to", F.col("valid_to").isNull().alias("is_current"))
+
+
 def is_coordinator() -> F.Column:
     return F.col("role") == COORDINATOR

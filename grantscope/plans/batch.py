@@ -12,10 +12,14 @@ from pyspark.sql import functions as F
 
 from grantscope import rules
 from grantscope.operators import analytics, building, dimensions, merging, network, quality, reports
+from grantscope.operators.reconciliation import differing_contributions
 from grantscope.operators.relational import first_rows_per_group, levels_first_seen, levels_sorted, null_profile
-from grantscope.plans import inputs
+from grantscope.operators.similar_names import alias_precision
+from grantscope.plans import inputs, pipeline
 from grantscope.schemas import LOADED_PARTICIPANT_COLUMNS, ORG_EXPORT_COLUMNS, PARTICIPANT_COLUMNS
+from grantscope.session import run_folder
 from grantscope.sources.csv_files import render_export
+from grantscope.sources.exports import participants_from_csv, projects_from_csv
 from grantscope.sources.tables import read_table
 from grantscope.sources.xml_documents import (
     file_manifest, organisation_rows, parse_documents, project_fields, rejected_documents,
@@ -33,7 +37,8 @@ def load_participants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_projects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return inputs.current_projects(spark, data_dir)
+    """The stored table of current projects after merging the whole export into a new one."""
+    return pipeline.update_current_projects(spark, inputs.projects(spark, data_dir), run_folder(spark, "current_projects"))
 
 
 def build_raw_participations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,11 +53,30 @@ def curate_participations(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.curated(spark, data_dir)
 
 
+def curate_from_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table built from the export files as downloaded; stored, with its CSV export."""
+    files, cohort = inputs.export_files(spark, data_dir), inputs.cohort(spark, data_dir)
+    return pipeline.curate_csv_files(files, cohort, run_folder(spark, "curate_from_csv_exports"))
+
+
+def refresh_participations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curated table after a delivery of export files replaced the projects it holds."""
+    tables = pipeline.ParticipationTables(spark, run_folder(spark, "refresh_participations"), inputs.cohort(spark, data_dir))
+    tables.load(inputs.projects(spark, data_dir), inputs.participants(spark, data_dir))
+    files = inputs.export_files(spark, data_dir)
+    tables.load(projects_from_csv(files), participants_from_csv(files))
+    return tables.curated.read()
+
+
 def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table as export text: decimal commas, TRUE/FALSE and NA for missing."""
     return render_export(inputs.curated(spark, data_dir))
 
 
+def project_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return building.version_history(inputs.projects(spark, data_dir))
+
+
 # Cohort reports
 
 
@@ -289,6 +313,15 @@ def approx_contribution_quantiles(spark: SparkSession, data_dir: str) -> DataFra
     return analytics.approx_contribution_quantiles(inputs.curated(spark, data_dir))
 
 
+def programme_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    successors = read_table(spark, data_dir, "programme_successors")
+    return analytics.programme_growth(inputs.curated(spark, data_dir), successors)
+
+
+def cohort_network_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.member_networks(inputs.curated(spark, data_dir))
+
+
 # Collaboration network
 
 
@@ -349,15 +382,21 @@ def amounts_beside_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_project_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every document, save the rows as a snapshot and return the reloaded snapshot."""
-    from grantscope.plans.pipeline import import_xml_snapshot
-    from grantscope.session import run_folder
+    return pipeline.import_xml_snapshot(spark, data_dir, run_folder(spark, "import_project_xml"))["rows"]
 
-    return import_xml_snapshot(spark, data_dir, run_folder(spark, "import_project_xml"))["rows"]
+
+def xml_export_amount_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return differing_contributions(inputs.xml_rows(spark, data_dir), inputs.participants(spark, data_dir))
 
 
 # Matching organisations
 
 
+def alias_candidate_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alias pairs proposed from names in the register, judged by the ids checked by hand."""
+    return alias_precision(read_table(spark, data_dir, "org_register"), read_table(spark, data_dir, "known_aliases"))
+
+
 def activity_type_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     from grantscope.operators.matching import fill_activity_types
 

@@ -43,6 +43,10 @@ def curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return building.curate(active(spark, data_dir), cohort(spark, data_dir))
 
 
+def export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "export_files")
+
+
 def h2020_participants(spark: SparkSession, data_dir: str) -> DataFrame:
     return participants(spark, data_dir).filter(F.col("framework") == "H2020")
 

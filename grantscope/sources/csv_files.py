@@ -82,6 +82,59 @@ def read_typed_csv(
     return select_typed(read_semicolon_csv(spark, path, multi_line), fields, null_tokens)
 
 
+# Marks for the ends of records and fields: code points that no text may use as characters.
+_RECORD_END, _FIELD_END = "\uffff", "\ufffe"
+
+
+def read_csv_texts(spark: SparkSession, path: str, **labels: str) -> DataFrame:
+    """One row per file of a folder: ``file_name``, the given labels and the whole text as ``body``."""
+    return spark.read.text(path, wholetext=True).select(
+        F.col("_metadata.file_name").alias("file_name"),
+        *[F.lit(value).alias(name) for name, value in labels.items()],
+        F.col("value").alias("body"),
+    )
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """Split whole ';' files into records: replaces ``body`` by ``names`` and ``fields``, both arrays.
+
+    ``names`` is the file's own header, so files may order their columns differently.  Text between
+    quotes is taken as it is, line breaks included; doubled quotes stand for one.  Lines end in LF or
+    CR LF, a byte-order mark may come first, and empty lines are skipped.
+    """
+    # Every second piece between quotes is quoted text: only the others hold marks of structure.
+    pieces = F.transform(
+        F.split(F.ltrim("body", F.lit(BYTE_ORDER_MARK)), '"'),
+        lambda piece, i: F.when(i % 2 == 1, piece).otherwise(
+            F.replace(F.regexp_replace(piece, "\r?\n", _RECORD_END), F.lit(";"), F.lit(_FIELD_END))
+        ),
+    )
+    records = F.filter(F.split(F.array_join(pieces, '"'), _RECORD_END), lambda r: r != "")
+    others = [c for c in files.columns if c != "body"]
+    split = files.select(*others, records.alias("records")).where(F.size("records") > 1)
+    return split.select(
+        *others, _fields(F.col("records")[0]).alias("names"), F.explode(F.expr("slice(records, 2, size(records))")).alias("record")
+    ).select(*others, "names", _fields(F.col("record")).alias("fields"))
+
+
+def _fields(record: Column) -> Column:
+    quoted = lambda f: F.replace(f.substr(F.lit(2), F.char_length(f) - 2), F.lit('""'), F.lit('"'))
+    return F.transform(F.split(record, _FIELD_END), lambda f: F.when(f.startswith('"'), quoted(f)).otherwise(f))
+
+
+def named_fields(records: DataFrame, fields: Mapping[str, tuple[str, str]], *others: Column) -> DataFrame:
+    """Typed columns of :func:`csv_records` by header name, ``{header: (column, kind)}``, after ``others``.
+
+    Text stays as written; numbers, dates and flags that cannot be read are null, and so are fields
+    that the file does not have.
+    """
+    raw = lambda header: F.get("fields", F.array_position("names", header).cast("int") - 1)
+    return records.select(
+        *others,
+        *[(raw(h) if kind == "string" else typed_field(raw(h), kind, ("",))).alias(c) for h, (c, kind) in fields.items()],
+    )
+
+
 def render_export(df: DataFrame, missing: str = MISSING_TEXT) -> DataFrame:
     """Every column as export text: decimal commas, ``TRUE``/``FALSE``, ``missing`` for null."""
     return df.select(

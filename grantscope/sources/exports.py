@@ -11,10 +11,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grantscope.functions.parsing import EMPTY_ONLY, EMPTY_OR_NA, clean_text, parse_decimal_comma
+from grantscope.sources.csv_files import csv_records, named_fields
 
 _PROJECT_TEXT = ["acronym", "status", "programme", "topics", "title", "call", "funding_scheme"]
 _PARTICIPANT_TEXT = ["role", "name", "short_name", "activity_type", "country", "city"]
 
+# Header names of the export files with the columns they fill.
+_PROJECT_FIELDS = {
+    "frameworkProgramme": ("framework_programme", "string"),
+    "rcn": ("rcn", "bigint"),
+    "id": ("id", "bigint"),
+    "acronym": ("acronym", "string"),
+    "status": ("status", "string"),
+    "programme": ("programme", "string"),
+    "topics": ("topics", "string"),
+    "title": ("title", "string"),
+    "startDate": ("start_date", "date"),
+    "endDate": ("end_date", "date"),
+    "totalCost": ("total_cost", "string"),
+    "ecMaxContribution": ("ec_max_contribution", "string"),
+    "call": ("call", "string"),
+    "fundingScheme": ("funding_scheme", "string"),
+}
+_PARTICIPANT_FIELDS = {
+    "projectRcn": ("project_rcn", "bigint"),
+    "id": ("org_id", "bigint"),
+    "role": ("role", "string"),
+    "name": ("name", "string"),
+    "shortName": ("short_name", "string"),
+    "activityType": ("activity_type", "string"),
+    "endOfParticipation": ("end_of_participation", "boolean"),
+    "ecContribution": ("ec_contribution", "string"),
+    "country": ("country", "string"),
+    "city": ("city", "string"),
+}
+
+
+def projects_from_csv(files: DataFrame) -> DataFrame:
+    """Typed project rows of all files of kind ``projects`` in ``files(framework, kind, body)``."""
+    rows = named_fields(csv_records(files.where("kind = 'projects'")), _PROJECT_FIELDS)
+    return typed_projects(rows.withColumn("content_update", F.lit(None).cast("timestamp")))
+
+
+def participants_from_csv(files: DataFrame) -> DataFrame:
+    """Typed participant rows of all files of kind ``organizations``; the framework is the file's."""
+    records = csv_records(files.where("kind = 'organizations'"))
+    return typed_participants(named_fields(records, _PARTICIPANT_FIELDS, F.col("framework")))
+
 
 def typed_projects(proj_export: DataFrame) -> DataFrame:
     """One typed project row per export row; versions and repeats are kept."""

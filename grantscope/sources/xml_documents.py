@@ -10,6 +10,8 @@ text beside it.  Bodies that are not well-formed come back flagged, which feeds
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +66,9 @@ _PROLOG = r"^\x{FEFF}?(<\?xml\s[^>]*\?>)?((?:\s|<!--(?s:.*?)-->|<\?(?s:.*?)\?>)*
 # An escaped "<" is kept apart from markup by a private-use character while the text is parsed.
 _ESCAPED_LESS_THAN = r"&lt;|&#0*60;|&#x0*3[cC];"
 _LESS_THAN = "\ue000"
+_CDATA = "<![CDATA["
+# A comment or a CDATA section, whichever begins first: each may hold the other's marks.
+_SECTION = r"<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>"
 
 
 def read_xml_folder(spark: SparkSession, path: str, source: str) -> DataFrame:
@@ -80,9 +85,23 @@ def file_manifest(docs: DataFrame) -> DataFrame:
     return docs.select("source", F.col("file_name").alias("handle"))
 
 
+def _without_cdata(body: Column) -> Column:
+    """Write CDATA sections as ordinary escaped text, so that what looks like markup in them is none."""
+    content = lambda section: section.substr(F.lit(len(_CDATA) + 1), F.char_length(section) - len(_CDATA) - 3)
+    escapes = (("&", "&amp;"), ("<", _LESS_THAN), (">", "&gt;"))
+    escaped = lambda text: reduce(lambda t, e: F.replace(t, F.lit(e[0]), F.lit(e[1])), escapes, text)
+    sections = F.regexp_extract_all(body, F.lit(_SECTION), F.lit(0))
+
+    def joined(piece: Column, i: Column) -> Column:
+        section = F.get(sections, i)
+        return F.concat(piece, F.when(section.startswith(_CDATA), escaped(content(section))).otherwise(F.coalesce(section, F.lit(""))))
+
+    return F.when(F.contains(body, F.lit(_CDATA)), F.array_join(F.transform(F.split(body, _SECTION), joined), "")).otherwise(body)
+
+
 def parse_documents(docs: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed project) and ``well_formed`` to each document row."""
-    body = F.regexp_replace(F.regexp_replace("body", _PROLOG, "$2"), _ESCAPED_LESS_THAN, _LESS_THAN)
+    body = F.regexp_replace(F.regexp_replace(_without_cdata(F.col("body")), _PROLOG, "$2"), _ESCAPED_LESS_THAN, _LESS_THAN)
     outer = F.from_xml(F.concat(F.lit("<documents>"), body, F.lit("</documents>")), _OUTER, _OPTIONS)
     # Behind a generator, Spark parses once; otherwise a filter on the result would parse again.
     parsed = docs.select("*", F.explode(F.array(outer)).alias("outer"))
@@ -104,10 +123,7 @@ def _first(arr: Column) -> Column:
 
 
 def _text(arr: Column) -> Column:
-    """The text of the first element, without the tags of elements inside it.
-
-    Tags written inside a CDATA section are taken for such elements.
-    """
+    """The text of the first element, without the tags of elements inside it."""
     return F.translate(F.regexp_replace(_first(arr), "<[^>]*>", ""), _LESS_THAN, "<")
 
 

@@ -12,6 +12,7 @@ import duckdb
 TABLES = [
     "proj_export", "org_export", "project_docs", "cohort_members", "entity_aliases",
     "country_codes", "activity_types", "funding_schemes", "programmes",
+    "org_register", "known_aliases", "programme_successors",
 ]
 
 

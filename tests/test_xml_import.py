@@ -168,6 +168,9 @@ BODIES = [
     "<project><title>foo <b>x &amp; &lt;y&gt;</b> bar &#60; <!-- z -->c</title></project>",
     A + A, "<grant/><grant/>", A + "text", "text" + A + "\n", f"<!-- x --> text {A}", A + "<junk>", A + "text</project>",
     A[:20], "<project><title>a</project>", f" <?xml version='1.0'?>{A}", A + "<?xml version='1.0'?>", "<![CDATA[x]]>" + A, "", " ",
+    "<project><title><![CDATA[a <b>x</b> &lt; c > & d]]></title></project>", "<project><title>&lt;<![CDATA[<]]>-<![CDATA[]]]]><![CDATA[>&amp;]]></title></project>",
+    "<project><!-- <![CDATA[ --><title>a<!-- ]]> --></title></project>", "<project><title><![CDATA[a</title></project>", "<project><![CDATA[ ]]><title>a</title></project>",
+
 ]
 
 
