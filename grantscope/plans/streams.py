@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from grantscope.operators import reports
 from grantscope.plans import inputs
 from grantscope.session import run_folder
 from grantscope.sources.exports import typed_projects
@@ -69,11 +68,9 @@ def stream_xml_import(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cohort_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     table, checkpoint = _folders(spark, "stream_cohort_funding")
     source = stream_parquet(spark, table_path(data_dir, "org_export"))
-    projects = inputs.projects(spark, data_dir)
-    cohort = inputs.cohort(spark, data_dir)
-    jobs.run_to_end(jobs.start_cohort_funding(source, projects, cohort, table, checkpoint))
-    schema = reports.cohort_funding(inputs.curated(spark, data_dir)).schema
-    return jobs.read_cohort_funding(spark, table, schema)
+    projects = stream_parquet(spark, table_path(data_dir, "proj_export"))
+    jobs.run_to_end(jobs.start_cohort_funding(source, projects, table, checkpoint))
+    return jobs.read_cohort_funding(spark, table, inputs.cohort(spark, data_dir))
 
 
 def stream_coordinator_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

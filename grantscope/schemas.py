@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import types as T
+
 PROJECT_COLUMNS = [
     "framework", "proj_rcn", "proj_id", "acronym", "status", "programme", "topics", "title",
     "start_date", "end_date", "total_cost", "ec_max_contr", "call", "funding_scheme",
@@ -26,6 +28,11 @@ ORG_EXPORT_COLUMNS = [
     "end_of_participation", "ec_contribution", "country", "city", "contact_type",
 ]
 
+# What the funding stream adds up.
+FUNDING_SCHEMA = T.StructType([
+    T.StructField("framework", T.StringType()), T.StructField("part_id", T.LongType()), T.StructField("contr", T.DecimalType(28, 2)),
+])
+
 XML_PROJECT_COLUMNS = [
     "source", "handle", "rcn", "acro", "title", "call_id", "total_cost", "start_date", "end_date",
 ]

@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from grantscope.operators import building, reports
+from grantscope.operators import building
 from grantscope.rules import COORDINATOR, DEDUPLICATED_FRAMEWORKS
-from grantscope.schemas import LOADED_PARTICIPANT_COLUMNS, PARTICIPANT_COLUMNS, XML_ROW_COLUMNS
+from grantscope.schemas import FUNDING_SCHEMA, LOADED_PARTICIPANT_COLUMNS, PARTICIPANT_COLUMNS, XML_ROW_COLUMNS
+from grantscope.session import broadcast_if_small
 from grantscope.sources.exports import typed_participants, typed_projects
 from grantscope.sources.xml_documents import organisation_rows, parse_documents, rejected_documents
-from grantscope.streaming.sinks import batch_writer, read_batches, read_latest_batch
+from grantscope.streaming.sinks import batch_writer, read_batches
 
 
 def _writer(df: DataFrame, checkpoint: str, mode: str, trigger: dict | None):
@@ -90,18 +91,27 @@ def _current_participants_stream(typed: DataFrame) -> DataFrame:
 
 
 def start_cohort_funding(
-    org_stream: DataFrame, projects: DataFrame, cohort: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+    org_stream: DataFrame, proj_stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Totals per framework and member; the result is one row per member, rewritten each batch."""
-    parts = _current_participants_stream(typed_participants(org_stream))
-    active = building.join_participations(projects, parts)
-    totals = reports.cohort_funding(building.curate(active, cohort))
-    sink = batch_writer({"totals": lambda b: b}, table)
-    return _writer(totals, checkpoint, "complete", trigger).foreachBatch(sink).start()
-
-
-def read_cohort_funding(spark: SparkSession, table: str, schema) -> DataFrame:
-    return read_latest_batch(spark, f"{table}/totals", schema)
+    """Funding per framework and organisation, added up as participants and their projects arrive.
+
+    Either may come first, in any batch: each waits in the state for the other.  The cohort is applied
+    when the table is read, so it may change at any time.  Each batch writes what it adds.
+    """
+    parts = _current_participants_stream(typed_participants(org_stream)).filter(F.col("part_id").isNotNull())
+    projects = typed_projects(proj_stream).select("framework", "proj_rcn")
+    funded = parts.select("framework", "proj_rcn", "part_id", "ec_contr").join(projects, ["framework", "proj_rcn"])
+    added = lambda b: b.groupBy("framework", "part_id").agg(F.sum("ec_contr").alias("contr"))
+    return _writer(funded, checkpoint, "append", trigger).foreachBatch(batch_writer({"added": added}, table)).start()
+
+
+def read_cohort_funding(spark: SparkSession, table: str, cohort: DataFrame) -> DataFrame:
+    """Totals per framework and cohort member so far."""
+    added = read_batches(spark, f"{table}/added", FUNDING_SCHEMA)
+    members = broadcast_if_small(building.cohort_lookup(cohort)).withColumnRenamed("acro", "d_uni_acro")
+    return added.join(members, "part_id").groupBy("framework", "d_uni_acro").agg(
+        F.sum("contr").cast("decimal(28,2)").alias("total_contr")
+    )
 
 
 # Coordinator alerts: projects that come to have more than one current coordinator row.

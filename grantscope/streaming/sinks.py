@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH_COLUMN = "batch_id"
@@ -37,10 +36,3 @@ def read_batches(spark: SparkSession, table: str, schema: T.StructType) -> DataF
     """All rows written by :func:`write_batch`, with their ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(full).parquet(table)
-
-
-def read_latest_batch(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The rows of the most recent batch, for sinks that rewrite a small result every batch."""
-    rows = read_batches(spark, table, schema)
-    latest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
-    return rows.filter(F.col(BATCH_COLUMN) == F.lit(latest)).drop(BATCH_COLUMN)

@@ -87,14 +87,24 @@ def test_participant_intake_replay_is_exactly_once(spark, sf_small, scratch):
     assert rows_bag(got.collect()) == rows_bag(batch.load_participants(spark, sf_small).collect())
 
 
-def test_cohort_funding_stream_equals_batch(spark, sf_small, scratch):
-    source = read_table(spark, sf_small, "org_export")
-    landing, table, checkpoint = f"{scratch}/landing", f"{scratch}/table", f"{scratch}/checkpoint"
-    _land(source, landing, 3)
-    projects, cohort = inputs.projects(spark, sf_small), inputs.cohort(spark, sf_small)
-    _run(jobs.start_cohort_funding, landing, spark, table, checkpoint, extra=(projects, cohort))
+def test_cohort_funding_waits_for_late_projects(spark, sf_small, scratch):
+    participants, projects = (read_table(spark, sf_small, name) for name in ("org_export", "proj_export"))
+    table, checkpoint = f"{scratch}/table", f"{scratch}/checkpoint"
+
+    def run():
+        streams = [stream_parquet(spark, f"{scratch}/{name}", max_files_per_trigger=1) for name in ("orgs", "projects")]
+        jobs.run_to_end(jobs.start_cohort_funding(*streams, table, checkpoint))
+
+    # Some participants arrive before their projects, others after them, and a batch is replayed.
+    _land(participants, f"{scratch}/orgs", 2, only=[0])
+    _land(projects, f"{scratch}/projects", 3, only=[0])
+    run()
+    _land(projects, f"{scratch}/projects", 3, only=[1])
+    _land(participants, f"{scratch}/orgs", 2, only=[1])
+    run()
+    _land(projects, f"{scratch}/projects", 3, only=[2])
+    run()
     _forget_last_commit(checkpoint)
-    _run(jobs.start_cohort_funding, landing, spark, table, checkpoint, extra=(projects, cohort))
-    want = batch.cohort_funding(spark, sf_small)
-    got = jobs.read_cohort_funding(spark, table, want.schema)
-    assert rows_bag(got.collect()) == rows_bag(want.collect())
+    run()
+    got = jobs.read_cohort_funding(spark, table, inputs.cohort(spark, sf_small))
+    assert rows_bag(got.collect()) == rows_bag(batch.cohort_funding(spark, sf_small).collect())
