@@ -8,12 +8,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.llm.samples import bounded_sample
+from grantscope.session import stored
 
-WORD = re.compile(r"[^\W\d_]+")
+# Signs such as ½ and ² count as word characters, but are no letters.
+_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
+WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 # A worker remembers the scores of this many unseen words; the bound changes no result.
@@ -37,17 +40,12 @@ class Frequencies:
 class LanguageModel:
     """Log frequencies per language of known words and of the character n-grams in them."""
 
-    def __init__(self, counts: dict[str, dict[str, int]]):
-        """``counts`` holds, for each word, how often each language uses it."""
-        self.languages = sorted({lang for by_lang in counts.values() for lang in by_lang})
-        grams: list[dict[str, dict[str, int]]] = [defaultdict(Counter) for _ in range(LONGEST_GRAM)]
-        for word, by_lang in counts.items():
-            for n, known in enumerate(grams, 1):
-                for gram in _grams(word, n):
-                    for lang, count in by_lang.items():
-                        known[gram][lang] += count
-        self.words = Frequencies(counts, self.languages)
-        self.grams = [Frequencies(known, self.languages) for known in grams]
+    def __init__(self, words: dict[str, dict[str, int]], grams: dict[str, dict[str, int]]):
+        """Both hold how often each language uses a string; ``grams`` are of all lengths."""
+        self.languages = sorted({lang for by_lang in words.values() for lang in by_lang})
+        self.words = Frequencies(words, self.languages)
+        by_length = [{g: c for g, c in grams.items() if len(g) == n} for n in range(1, LONGEST_GRAM + 1)]
+        self.grams = [Frequencies(known, self.languages) for known in by_length]
         # The scores of unseen words take the rows after those of the known ones.
         self.rows = dict(self.words.rows)
         self.scores = np.zeros((len(self.rows) + REMEMBERED_WORDS, len(self.languages)), dtype=np.float32)
@@ -85,10 +83,11 @@ def _grams(word: str, n: int) -> list[str]:
     return [padded[i : i + n] for i in range(len(padded) - n + 1)]
 
 
-def train(docs: DataFrame, max_docs: int = 20_000, max_words: int = 60_000) -> LanguageModel:
+def train(docs: DataFrame, max_docs: int = 20_000, max_words: int = 20_000) -> LanguageModel:
     """Learn from at most ``max_docs`` rows of ``docs(doc_id, text, lang)`` with text and language.
 
-    Spark counts the words; the ``max_words`` most frequent ones become known words.
+    Spark counts the words and the character n-grams of all words.  The ``max_words`` most frequent
+    words of each language become known words, so a rare language has as many as a common one.
     """
     labelled = docs.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
 
@@ -98,17 +97,23 @@ def train(docs: DataFrame, max_docs: int = 20_000, max_words: int = 60_000) -> L
                 words = Counter(w for text in texts for w in WORD.findall(text.lower()))
                 yield pd.DataFrame({"word": words.keys(), "lang": lang, "n": words.values()})
 
-    counts = (
-        bounded_sample(labelled, "doc_id", max_docs)
-        .mapInPandas(count, "word string, lang string, n long")
-        .groupBy("word", "lang")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"))
-        .orderBy(F.desc("total"), "word")
-        .limit(max_words)
-    )
-    return LanguageModel({r.word: r.by_lang for r in counts.collect()})
+    def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            grams: dict[tuple[str, str], int] = defaultdict(int)
+            for word, lang, n in zip(batch["word"], batch["lang"], batch["n"]):
+                for length in range(1, LONGEST_GRAM + 1):
+                    for gram in _grams(word, length):
+                        grams[gram, lang] += n
+            yield pd.DataFrame([(*key, n) for key, n in grams.items()], columns=["word", "lang", "n"])
+
+    schema = "word string, lang string, n long"
+    total = lambda counts: counts.groupBy("word", "lang").agg(F.sum("n").alias("n"))
+    words = stored(total(bounded_sample(labelled, "doc_id", max_docs).mapInPandas(count, schema)), "language-words")
+    ranked = words.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "word")))
+    by_lang = F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang")
+    known = ranked.groupBy("word").agg(F.min("rank").alias("rank"), by_lang).where(F.col("rank") <= max_words)
+    grams = total(words.mapInPandas(count_grams, schema)).groupBy("word").agg(by_lang)
+    return LanguageModel(*({r.word: r.by_lang for r in table.select("word", "by_lang").collect()} for table in (known, grams)))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -100,7 +100,9 @@ def identifiers(text: str) -> list[Span]:
     """All identifiers written openly, each kind leftmost first and without overlaps."""
     found = [(start, 0, end) for start, end in _emails(text)]
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        # Leading zeros, of which there may be thousands, do not count.
+        parts = [part.lstrip("0") or "0" for part in m[0].split(".")]
+        if all(len(part) < 4 and int(part) <= 255 for part in parts):
             found.append((m.start(), 1, m.end()))
     for m in CARD.finditer(text):
         if _valid_card([int(c) for c in m[0] if c.isdigit()]):
