@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grantscope.functions.parsing import trimmed
-from grantscope.rules import COORDINATOR
+from grantscope.rules import COMPARABLE_FP7, COMPARABLE_H2020, COORDINATOR
 
 # Sums of amounts, also where a sum is added up again.
 TOTAL_TYPE = "decimal(28,2)"
@@ -109,6 +112,52 @@ def programme_growth(curated: DataFrame, successors: DataFrame) -> DataFrame:
     )
 
 
+def comparable_rows(
+    curated: DataFrame, fp7_codes: Sequence[str] = COMPARABLE_FP7, h2020_prefixes: Sequence[str] = COMPARABLE_H2020
+) -> DataFrame:
+    """Rows in programmes that both frameworks have in common; each row stays whole and single."""
+    begins = lambda code: reduce(Column.__or__, [code.startswith(prefix) for prefix in h2020_prefixes])
+    comparable = F.when(
+        F.col("framework") == "FP7", F.exists(programme_codes(), lambda code: code.isin(list(fp7_codes)))
+    ).when(F.col("framework") == "H2020", F.exists(programme_codes(), begins))
+    return curated.filter(comparable)
+
+
+def country_success(curated: DataFrame) -> DataFrame:
+    """Projects, and coordinated ones, per university that belongs to the country's core."""
+    core = country_core_universities(curated).groupBy("country").agg(F.count(F.lit(1)).alias("n_universities"))
+    projects = curated.groupBy("country", "proj_rcn").agg(F.max((F.col("role") == COORDINATOR).cast("long")).alias("led"))
+    counts = projects.groupBy("country").agg(
+        F.count(F.lit(1)).alias("n_projects"), F.coalesce(F.sum("led"), F.lit(0)).alias("n_coordinated")
+    )
+    return core.join(counts, "country").select(
+        "country", "n_universities", "n_projects", "n_coordinated",
+        (F.col("n_projects") / F.col("n_universities")).alias("projects_per_university"),
+        (F.col("n_coordinated") / F.col("n_universities")).alias("coordinated_per_university"),
+    )
+
+
+def annual_funding(curated: DataFrame) -> DataFrame:
+    """Funding per calendar year, country and cohort member, spread over each project's days.
+
+    Projects without a usable running time belong to the year null with their whole contribution.
+    Amounts are added up per project first, so each project is spread over its years once.
+    """
+    groups = ["country", "d_uni_acro", "proj_rcn"]
+    per_project = curated.groupBy(*groups, "start_date", "end_date").agg(F.sum("ec_contr").cast("double").alias("contr"))
+    runs = F.col("start_date") <= F.col("end_date")
+    years = F.when(runs, F.sequence(F.year("start_date"), F.year("end_date"))).otherwise(F.array(F.lit(None).cast("int")))
+    first = F.greatest("start_date", F.make_date("year", F.lit(1), F.lit(1)))
+    last = F.least("end_date", F.make_date("year", F.lit(12), F.lit(31)))
+    days = F.date_diff("end_date", "start_date") + 1
+    share = F.when(F.col("year").isNull(), F.col("contr")).otherwise(F.col("contr") * (F.date_diff(last, first) + 1) / days)
+    spread = per_project.withColumn("year", F.explode(F.coalesce(years, F.array(F.lit(None).cast("int")))))
+    return (
+        spread.withColumn("share", share).groupBy("year", *groups).agg(F.sum("share").alias("share"))
+        .groupBy("year", "country", "d_uni_acro").agg(F.sum("share").alias("contr"), F.count(F.lit(1)).alias("n_projects"))
+    )
+
+
 def member_networks(curated: DataFrame) -> DataFrame:
     """Where each cohort member's project partners are: organisations and shared projects per city.
 

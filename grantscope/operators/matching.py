@@ -76,7 +76,12 @@ def predict_activity(names: DataFrame, gains: DataFrame, classes: list[dict]) ->
 
 
 def fill_activity_types(participants: DataFrame) -> DataFrame:
-    """Participant rows with a missing activity type filled from the name-based model."""
+    """Participant rows with a missing activity type filled from the name-based model.
+
+    If no named row has an activity type there is nothing to learn, and the rows stay unfilled.
+    """
+    if participants.filter("activity_type IS NOT NULL AND name IS NOT NULL").isEmpty():
+        return participants.withColumn("activity_type_predicted", F.lit(False))
     gains, classes = train_activity_model(participants)
     missing = participants.filter(F.col("activity_type").isNull())
     predicted = predict_activity(missing, gains, classes).select("name", "predicted_activity_type")

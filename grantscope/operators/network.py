@@ -107,26 +107,22 @@ def connected_components(curated: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(
-    curated: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-6,
-    max_iterations: int | None = None,
-    check_every: int = 5,
+    curated: DataFrame, damping: float = 0.85, tolerance: float = 1e-6, max_iterations: int | None = None
 ) -> DataFrame:
     """PageRank with edge weight = shared projects, computed without materialising edges.
 
-    With ``x(u) = rank(u) / W(u)`` and ``S(p)`` the sum of ``x`` over project ``p``, the weighted
-    inflow of ``v`` is ``T(v) - k(v) * x(v)``, where ``T(v)`` sums ``S`` over the ``k(v)`` shared
-    projects of ``v``; ``W(u)``, the total edge weight of ``u``, is the sum over its projects of
-    (project size - 1).  Projects with a single organisation carry no edge and are left out.
-
-    The memberships are stored twice, bucketed by organisation and by project, and every
-    iteration's ranks are stored bucketed by organisation.  An iteration then moves only partial
-    sums: one shuffle to projects and one back to organisations; the membership rows stay where
-    they are written.  Storing each iteration cuts the lineage, so a lost executor costs at most
-    one iteration.  Vertices without edges hold equal ranks, so their total follows a scalar
-    recurrence.  Every ``check_every`` iterations the largest relative change is tested against
-    ``tolerance``; the result is then within about ``5 * tolerance`` of the fixed point.  Reaching
+    With ``x(v) = rank(v) / W(v)``, where ``W(v)`` is the total edge weight of ``v``, the ranks of
+    linked organisations solve ``W(v) x(v) - damping * A x(v) = q``.  ``A`` is symmetric, so conjugate
+    gradients, scaled by ``W``, need far fewer steps than repeated ranking.  ``q`` is the rank of an
+    organisation without edges, which follows from their number alone.
+
+    A step needs one product with ``A``: ``A p(v) = T(v) - k(v) p(v)``, where ``T(v)`` adds up, over the
+    ``k(v)`` shared projects of ``v``, the sum of ``p`` over each project.  The memberships are stored
+    twice, bucketed by organisation and by project, and every step's values are stored bucketed by
+    organisation; so only partial sums move, and a lost executor costs at most one step.
+
+    The result is within the relative ``tolerance`` of the solution: what is left of the equations is
+    compared with ``q`` everywhere, and no rank is off by a larger share than that.  Reaching
     ``max_iterations``, if given, before that is an error.
     """
     spark = curated.sparkSession
@@ -135,57 +131,59 @@ def weighted_pagerank(
         # The curated table is built once; vertices and links derive from its memberships.
         m = reliable_checkpoint(memberships(curated))
         linked = reliable_checkpoint(linked_memberships(m))
-        total = linked.count()
-        by_org = _StoredMemberships(tables, linked, total, "part_id", "proj_rcn", "by-organisation")
-        by_project = _StoredMemberships(tables, linked, total, "proj_rcn", "part_id", "by-project")
+        by_org = _StoredMemberships(tables, linked, linked.count(), "part_id", "proj_rcn", "by-organisation")
+        by_project = _StoredMemberships(tables, linked, linked.count(), "proj_rcn", "part_id", "by-project")
         weights = tables.write(
-            linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).alias("w_total"), F.count(F.lit(1)).alias("k")),
+            linked.groupBy("part_id").agg(F.sum(F.col("_k") - 1).cast("double").alias("w"), F.count(F.lit(1)).alias("k")),
             "part_id", "weights",
         )
         n = vertices(m).count()
-        linked_stats = weights.agg(F.count(F.lit(1)).alias("n_linked"), F.sum("w_total").alias("total")).first()
-        n_linked = linked_stats["n_linked"]
-        if n == 0:
-            return vertices(m).select("part_id", F.lit(0.0).alias("rank"))
+        n_linked, total, inverse = weights.agg(
+            F.count(F.lit(1)), F.coalesce(F.sum("w"), F.lit(0.0)), F.coalesce(F.sum(1 / F.col("w")), F.lit(0.0))
+        ).first()
         n_isolated = n - n_linked
-        # Start from the weighted-degree distribution mixed with the teleport term.
-        linked_share = n_linked / n
-        isolated_rank = (1 - damping) / n + (damping * (1 - linked_share) / n_isolated if n_isolated else 0.0)
-        total = float(linked_stats["total"] or 1)
-        # Each stored ranks table carries the vertex's edge weight and project count, so an
-        # iteration reads it once and joins it with nothing but partial sums.
-        ranks = weights.select(
-            "part_id", "w_total", "k",
-            (F.lit((1 - damping) / n) + F.lit(damping * linked_share) * F.col("w_total") / F.lit(total)).alias("rank"),
-        )
+        q = (1 - damping) / (n - damping * n_isolated) if n else 0.0
+        # Start from ranks in proportion to W, for which A x is known.
+        share = (1 - q * n_isolated) / total if n_linked else 0.0
+        left = F.lit(q) - (1 - damping) * share * F.col("w")
+        state = weights.select("part_id", "w", "k", F.lit(share).alias("x"), left.alias("left"), (left / F.col("w")).alias("p"))
+        size = state.agg(F.coalesce(F.sum(F.col("left") ** 2 / F.col("w")), F.lit(0.0))).first()[0]
         for step in count(1):
-            dangling = n_isolated * isolated_rank
-            x = ranks.select("part_id", "w_total", "k", "rank", (F.col("rank") / F.col("w_total")).alias("x"))
+            # Only where the weighted mean is small enough can the largest be.
+            if size <= (tolerance * q) ** 2 * inverse:
+                largest = state.agg(F.max(F.abs("left"))).first()[0] or 0.0
+                log.info("pagerank after %d steps: largest remainder %s", step - 1, largest)
+                if largest <= tolerance * q:
+                    break
+            if max_iterations is not None and step > max_iterations:
+                raise RuntimeError(f"ranks are not within {tolerance} after {max_iterations} iterations")
             # The membership tables grow with the data and are never broadcast; their joins hash
             # the vertex-sized side within each co-located partition.
-            s = by_org.gather(x.select("part_id", "x"), "x").groupBy("proj_rcn").agg(F.sum("x").alias("s"))
-            t = by_project.gather(s, "s").groupBy("part_id").agg(F.sum("s").alias("t"))
-            new = t.join(x.hint("shuffle_hash"), "part_id").select(
-                "part_id", "w_total", "k",
-                (F.lit((1 - damping) / n)
-                 + F.lit(damping) * (F.col("t") - F.col("k") * F.col("x") + F.lit(dangling / n))).alias("rank"),
-                F.col("rank").alias("_old"),
+            sums = by_org.gather(state.select("part_id", "p"), "p").groupBy("proj_rcn").agg(F.sum("p").alias("s"))
+            t = by_project.gather(sums, "s").groupBy("part_id").agg(F.sum("s").alias("t"))
+            product = F.col("w") * F.col("p") - damping * (F.col("t") - F.col("k") * F.col("p"))
+            written = tables.write(
+                t.join(state.hint("shuffle_hash"), "part_id").select("part_id", "w", "k", "x", "left", "p", product.alias("ap")),
+                "part_id", f"step-{step}",
             )
-            isolated_rank = (1 - damping) / n + damping * dangling / n
-            written = tables.write(new, "part_id", f"ranks-{step}")
-            ranks = written.drop("_old")
-            if step % check_every == 0 or step == max_iterations:
-                delta = written.agg(F.max(F.abs(F.col("rank") - F.col("_old")) / F.col("rank"))).first()[0]
-                log.info("pagerank iteration %d: largest relative change %s", step, delta)
-                if delta is None or delta < tolerance:
-                    break
-            if step == max_iterations:
-                raise RuntimeError(f"ranks still changed by more than {tolerance} after {step} iterations")
-        # The stored files outlive the table registrations dropped below.
-        final = spark.read.schema(written.schema).parquet(tables.paths[-1]).select("part_id", "rank")
+            # ``size`` is added up anew in each step, or its rounding errors would outlast it.
+            along, across, own, size = written.agg(
+                F.sum(F.col("p") * F.col("ap")), F.sum(F.col("left") * F.col("ap") / F.col("w")),
+                F.sum(F.col("ap") ** 2 / F.col("w")), F.sum(F.col("left") ** 2 / F.col("w")),
+            ).first()
+            stride = size / along
+            shrunk = max(0.0, size - 2 * stride * across + stride**2 * own)
+            left = F.col("left") - stride * F.col("ap")
+            state = written.select(
+                "part_id", "w", "k", (F.col("x") + stride * F.col("p")).alias("x"), left.alias("left"),
+                (left / F.col("w") + shrunk / size * F.col("p")).alias("p"),
+            )
+            size = shrunk
+        ranks = stored(state.select("part_id", (F.col("w") * F.col("x")).alias("rank")), "pagerank")
     finally:
         tables.drop()
-    isolated = vertices(m).join(final, "part_id", "left_anti").select(
-        "part_id", F.lit(isolated_rank).alias("rank")
-    )
-    return final.unionByName(isolated)
+    # All ranks add up to 1.
+    known = ranks.agg(F.sum("rank")).first()[0] or 1.0
+    scaled = ranks.select("part_id", (F.col("rank") * ((1 - q * n_isolated) / known)).alias("rank"))
+    isolated = vertices(m).join(ranks, "part_id", "left_anti").select("part_id", F.lit(q).alias("rank"))
+    return scaled.unionByName(isolated)

@@ -120,3 +120,23 @@ def amounts_beside_missing(xml_rows: DataFrame) -> DataFrame:
     """Rows per amount in projects that have a missing amount; null is one group."""
     rows = _rows_of_flagged_projects(xml_rows, F.col("part_contr").isNull())
     return rows.groupBy("part_contr").agg(F.count(F.lit(1)).alias("n"))
+
+
+def terminated_partner_amounts(xml_rows: DataFrame) -> DataFrame:
+    """Missing contributions by whether the partner left and whether anyone in the project has one.
+
+    Rows are counted per project and kind first; each project then carries a few counts.
+    """
+    kinds = xml_rows.groupBy("rcn", "source", "part_terminated").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("part_contr").isNull()).alias("n_missing")
+    )
+    projects = kinds.groupBy("rcn").agg(
+        F.sum("n_rows").alias("all_rows"), F.sum("n_missing").alias("all_missing"),
+        F.collect_list(F.struct("source", "part_terminated", "n_rows", "n_missing")).alias("kinds"),
+    )
+    amounts = F.when(F.col("all_missing") == 0, "all").when(F.col("all_missing") == F.col("all_rows"), "none").otherwise("some")
+    return (
+        projects.select(amounts.alias("amounts"), F.inline("kinds")).groupBy("source", "amounts", "part_terminated")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_missing").alias("n_missing"))
+        .withColumn("missing_share", F.col("n_missing") / F.col("n_rows"))
+    )

@@ -17,7 +17,7 @@ from grantscope.operators.relational import first_rows_per_group, levels_first_s
 from grantscope.operators.similar_names import alias_precision
 from grantscope.plans import inputs, pipeline
 from grantscope.schemas import LOADED_PARTICIPANT_COLUMNS, ORG_EXPORT_COLUMNS, PARTICIPANT_COLUMNS
-from grantscope.session import run_folder
+from grantscope.session import run_folder, stored
 from grantscope.sources.csv_files import render_export
 from grantscope.sources.exports import participants_from_csv, projects_from_csv
 from grantscope.sources.tables import read_table
@@ -318,6 +318,24 @@ def programme_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.programme_growth(inputs.curated(spark, data_dir), successors)
 
 
+def comparable_participations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.comparable_rows(inputs.curated(spark, data_dir))
+
+
+def country_success_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.country_success(inputs.curated(spark, data_dir))
+
+
+def annual_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return analytics.annual_funding(inputs.curated(spark, data_dir))
+
+
+def organisation_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored dimension table of organisations."""
+    found = dimensions.organisation_dimension(inputs.participants(spark, data_dir), inputs.aliases(spark, data_dir))
+    return stored(found, "organisation-dimension")
+
+
 def cohort_network_map(spark: SparkSession, data_dir: str) -> DataFrame:
     return analytics.member_networks(inputs.curated(spark, data_dir))
 
@@ -380,6 +398,10 @@ def amounts_beside_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.amounts_beside_missing(inputs.xml_rows(spark, data_dir))
 
 
+def terminated_partner_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.terminated_partner_amounts(inputs.xml_rows(spark, data_dir))
+
+
 def import_project_xml(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse every document, save the rows as a snapshot and return the reloaded snapshot."""
     return pipeline.import_xml_snapshot(spark, data_dir, run_folder(spark, "import_project_xml"))["rows"]

@@ -12,6 +12,14 @@ FRAMEWORKS = ("FP7", "H2020")
 # Only this framework's participant rows repeat per contact person and are deduplicated.
 DEDUPLICATED_FRAMEWORKS = ("FP7",)
 
+# Programmes that both frameworks have in common: whole FP7 codes, and how H2020 codes begin.
+COMPARABLE_FP7 = (
+    "FP7-HEALTH", "FP7-TRANSPORT", "FP7-SSH", "FP7-SECURITY", "FP7-IDEAS-ERC", "FP7-PEOPLE", "FP7-SIS", "FP7-COH",
+)
+COMPARABLE_H2020 = (
+    "H2020-EU.1.", "H2020-EU.3.1.", "H2020-EU.3.4.", "H2020-EU.3.6.", "H2020-EU.3.7.", "H2020-EU.5.",
+)
+
 # Cohort labels whose projects form the proxy set.
 DEFAULT_ANCHORS = ("HBU", "TLU")
 DEFAULT_ORG_PATTERN = "UNIVERSITEIT"

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from grantscope.operators.reconciliation import differing_contributions
+from grantscope.operators.reports import terminated_partner_amounts
 from grantscope.plans import inputs
 from tests.comparison import rows_bag
 
@@ -46,6 +47,22 @@ def test_stored_rows(spark, sf_small, odd_dir, folder):
     assert want and rows_bag(differing_contributions(xml_rows, participants).collect()) == rows_bag(want)
 
 
+def test_terminated_partners(spark, odd_dir):
+    rows = inputs.xml_rows(spark, odd_dir)
+    by_project, want = defaultdict(list), defaultdict(lambda: [0, 0])
+    for r in rows.collect():
+        by_project[r.rcn].append(r)
+    for members in by_project.values():
+        missing = [r.part_contr is None for r in members]
+        amounts = "none" if all(missing) else "some" if any(missing) else "all"
+        for r in members:
+            group = want[r.source, amounts, r.part_terminated]
+            group[0] += 1
+            group[1] += r.part_contr is None
+    got = terminated_partner_amounts(rows).collect()
+    assert rows_bag(got) == rows_bag([(*key, n, m, m / n) for key, (n, m) in want.items()])
+
+
 def test_links_hold_in_every_project(spark):
     # Made-up rows: organisation "a" is 1 in project 5, so it is 1 in project 6 too, whatever its name.
     xml = spark.createDataFrame(
