@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from grantscope.llm.samples import bounded_sample
 from grantscope.session import stored
 
-# Signs such as ½ and ² count as word characters, but are no letters.
-_NUMBER_SIGNS = "".join(c for c in map(chr, range(0x20000)) if c.isnumeric() and not c.isalpha() and not c.isdecimal())
-WORD = re.compile(rf"[^\W\d_{_NUMBER_SIGNS}]+")
+WORD = re.compile(r"[^\W\d_]+")
 UNKNOWN = "und"
 LONGEST_GRAM = 4
 # A worker remembers the scores of this many unseen words; the bound changes no result.
@@ -65,7 +63,8 @@ class LanguageModel:
     def predict(self, text: str) -> tuple[str, float]:
         """The likeliest language and its probability; ``und`` and 0 for a text without letters."""
         words = WORD.findall(text.lower())
-        if not words or not self.languages:
+        # Signs such as ½ and ² make words, but are no letters.  Mostly the first word settles it.
+        if not self.languages or not any(any(map(str.isalpha, word)) for word in words):
             return UNKNOWN, 0.0
         total = np.zeros(len(self.languages))
         for start in range(0, len(words), REMEMBERED_WORDS):
