@@ -257,7 +257,7 @@ def test_ranks_without_links_and_an_iteration_limit(spark):
     schema = "proj_rcn long, part_id long"
     alone = spark.createDataFrame([(1, 5), (2, 6)], schema)
     assert [round(r.rank, 6) for r in network.weighted_pagerank(alone).collect()] == [0.5, 0.5]
-    path = spark.createDataFrame([(1, 1), (1, 2), (2, 2), (2, 3), (3, 3), (3, 4)], schema)
+    path = spark.createDataFrame([(p, p + i) for p in range(9) for i in (0, 1)], schema)
     with pytest.raises(RuntimeError):
         network.weighted_pagerank(path, max_iterations=1)
 
