@@ -40,6 +40,8 @@ BARE = Rule(
 # A credential's document is known by the text up to this many characters around it, without the
 # nearest ones: separate documents may quote the same lines of a manual.
 AROUND, QUOTED = 400, 60
+# Texts with credentials are cut into pieces of this many characters, no fewer than AROUND.
+PIECE = 1000
 # All runs of three words, overlapping.
 THREE_WORDS = r"(?=(\S+\s+\S+\s+\S+))\S+"
 # Runs of words kept for each credential, those with the smallest hashes.
@@ -77,6 +79,8 @@ def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) ->
     )
     apart = lambda b: ~F.exists("spans", lambda s: (s["start"] < b["end"]) & (b["start"] < s["end"]))
     marked = lambda s: F.struct(*(s[c].alias(c) for c in FIELDS), _marks(s["start"], s["end"]).alias("marks"))
+    pieces = F.regexp_extract_all("text", F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0))
+    found = found.withColumn("pieces", F.when(F.size("spans") + F.size("bare") > 0, pieces))
     spans = F.transform(F.concat("spans", F.filter("bare", apart)), marked)
     found = stored(
         found.select("row", "doc_id", "owner", spans.alias("spans")),
@@ -96,14 +100,24 @@ def secrets(docs: DataFrame, owner: str = "source", example_owners: int = 3) ->
     )
 
 
+def _part(start: Column, length: Column) -> Column:
+    """At most ``AROUND`` characters of the text, from the piece they begin in and the next one.
+
+    Counting characters from the start of a long text for each credential would take far longer.
+    """
+    piece = F.floor(start / PIECE).cast("int")
+    near = F.concat(*(F.coalesce(F.get("pieces", piece + i), F.lit("")) for i in (0, 1)))
+    return near.substr(start - piece * PIECE + 1, length)
+
+
 def _marks(start: Column, end: Column) -> Column:
     """Hashes that tell the document around a credential, most of them shared by its near copies."""
-    text, first = F.col("text"), F.greatest(start - AROUND, F.lit(0))
-    before = text.substr(first + 1, F.greatest(start - QUOTED - first, F.lit(0)))
-    after = text.substr(end + QUOTED + 1, F.lit(AROUND - QUOTED))
+    first = F.greatest(start - AROUND, F.lit(0))
+    before = _part(first, F.greatest(start - QUOTED - first, F.lit(0)))
+    after = _part(end + QUOTED, F.lit(AROUND - QUOTED))
     runs = F.regexp_extract_all(F.concat(before, F.lit(" "), after), F.lit(THREE_WORDS), F.lit(1))
     # Short texts have few runs of words or none, and are known by all that stands there.
-    whole = F.xxhash64(text.substr(first + 1, start - first), text.substr(end + 1, F.lit(AROUND)))
+    whole = F.xxhash64(_part(first, start - first), _part(end, F.lit(AROUND)))
     hashes = F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run))))
     return F.slice(F.concat(hashes, F.array(whole)), 1, MARKS)
 
