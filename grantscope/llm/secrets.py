@@ -183,14 +183,15 @@ def _spans(rank: int, rule: Rule) -> Column:
 def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") -> DataFrame:
     """``docs`` with every live credential of ``spans``, as ``secrets`` returns them, masked.
 
-    Documents without live credentials pass unchanged.  Overlapping spans are masked as one.
+    Documents without live credentials pass unchanged.  Overlapping spans are masked as one.  The
+    columns of ``docs`` may have any names.
     """
     live = (
-        spans.select("doc_id", F.filter("spans", lambda s: s["live"]).alias("live_spans"))
+        spans.select(F.col("doc_id").alias("live_id"), F.filter("spans", lambda s: s["live"]).alias("live_spans"))
         .where("size(live_spans) > 0")
-        .dropDuplicates(["doc_id"])
+        .dropDuplicates(["live_id"])
     )
-    text = F.col("text")
+    text = F.col("doc.text")
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"))
 
     def step(done: Column, s: Column) -> Column:
@@ -203,6 +204,7 @@ def redact(docs: DataFrame, spans: DataFrame, mask: str = "[secret]") -> DataFra
 
     rest = lambda done: F.concat(done["text"], text.substr(done["at"] + 1, F.char_length(text)))
     masked = F.when(F.col("live_spans").isNotNull(), F.aggregate("live_spans", start, step, rest)).otherwise(text)
-    return docs.join(live, "doc_id", "left").select(
-        *(masked.alias("text") if c == "text" else F.col(c) for c in docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))
+    return whole.join(live, F.col("doc.doc_id") == F.col("live_id"), "left").select(
+        *(masked.alias("text") if c == "text" else F.col("doc").getField(c).alias(c) for c in docs.columns)
     )
