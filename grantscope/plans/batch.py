@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from grantscope import rules
 from grantscope.operators import analytics, building, dimensions, merging, network, quality, reports
+from grantscope.operators.partnerships import continued_consortia
+from grantscope.operators.partnerships import partner_suggestions as suggested_partners
 from grantscope.operators.reconciliation import differing_contributions
 from grantscope.operators.relational import first_rows_per_group, levels_first_seen, levels_sorted, null_profile
 from grantscope.operators.similar_names import alias_precision
@@ -355,6 +357,16 @@ def collaboration_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
     return network.weighted_pagerank(inputs.curated(spark, data_dir))
 
 
+def consortium_continuity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """FP7 consortia that carry on in H2020."""
+    pairs = continued_consortia(inputs.curated(spark, data_dir))
+    return pairs.withColumnsRenamed({"before_rcn": "fp7_rcn", "after_rcn": "h2020_rcn"})
+
+
+def partner_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return suggested_partners(stored(inputs.curated(spark, data_dir), "curated"))
+
+
 # XML documents
 
 
