@@ -12,6 +12,8 @@ from grantscope.session import broadcast_if_small, stored
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # What separates lower-cased words: ASCII characters other than letters and digits.
 SEPARATOR = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# The size of the bit map of short items' hashes, a power of two.  It changes no result.
+BIT_MAP_LONGS = 16_384
 
 
 def contamination(
@@ -29,17 +31,15 @@ def contamination(
     neighbouring windows that share it.  Equal windows keep equal hashes, so joining these few
     fingerprints finds every shared window; hits are then extended and compared word by word (as
     64-bit hashes).  Each distinct stretch of text is compared once, however many documents hold
-    it.  The benchmark's fingerprints are broadcast only if they are few.
+    it.  The benchmark's fingerprints are broadcast only if they are few.  Items shorter than a window
+    are found in one further pass over the texts, whatever their lengths.
     """
     texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", _word_hashes())
     items = stored(benchmark.select(F.col("item_id").cast("string"), _word_hashes()), "benchmark-words")
-    # Items shorter than a window are searched with windows of their own length, if there are any.
-    short = [r[0] for r in items.select(F.size("words")).where(f"size(words) < {window}").distinct().collect()]
-    windows = [window, *(n for n in short if n > 0)]
-    found = [
-        _hits(texts, items.where(f"size(words) {'>=' if n == window else '='} {n}"), n, min(gram, n))
-        for n in windows
-    ]
+    found = [_hits(texts, items.where(f"size(words) >= {window}"), window, gram)]
+    short = items.where(f"size(words) BETWEEN 1 AND {window - 1}")
+    if not short.isEmpty():
+        found.append(_short_hits(texts, short, window, gram))
     counted = reduce(DataFrame.unionByName, found).groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),
         F.max("n_words").alias("n_words"),
@@ -113,6 +113,54 @@ def _hits(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFra
     ))
 
 
+def _short_hits(texts: DataFrame, items: DataFrame, window: int, gram: int) -> DataFrame:
+    """The places of whole ``items`` of fewer than ``window`` words in each text, as ``_hits`` returns them.
+
+    An item is one window, which keeps the smallest hash of its sequences of ``gram`` words (all of its
+    words, if they are fewer).  A bit map of these hashes, of fixed size, drops nearly all other places
+    of the texts before the join.
+    """
+    grams = range(1, min(gram, window - 1) + 1)
+    gram_hash = lambda i, n: F.xxhash64(F.get("words", i), *_next("words", i, n))
+    starts = lambda n: F.when(F.size("words") >= n, F.sequence(F.lit(0), F.size("words") - n))
+    hashed = lambda places, n: F.transform(places, lambda i: F.struct(gram_hash(i, n).alias("print"), i.alias("at")))
+
+    own = F.coalesce(*(F.when(F.least(F.size("words"), F.lit(grams[-1])) == n, F.array_min(hashed(starts(n), n))) for n in grams))
+    passages = stored(items.groupBy("words").agg(F.collect_set("item_id").alias("items")), "benchmark-short-items")
+    known = passages.select(F.col("words").alias("passage"), F.inline(F.array(own)))
+
+    place, bit = F.expr(f"int(print & {BIT_MAP_LONGS - 1})"), F.expr("shiftleft(1L, int(shiftrightunsigned(print, 58)))")
+    filled = dict(known.groupBy(place).agg(F.bit_or(bit)).collect())
+    bit_map = F.split(F.lit(",".join(str(filled.get(i, 0)) for i in range(BIT_MAP_LONGS))), ",").cast("array<bigint>")
+
+    def is_known(value: Column) -> Column:
+        bits = F.get(bit_map, value.bitwiseAND(F.lit(BIT_MAP_LONGS - 1)).cast("int"))
+        return F.getbit(bits, F.shiftrightunsigned(value, 58).cast("int")) == 1
+
+    # An item around a sequence of words reaches at most this far to either side.
+    reach = window - 2
+    around = lambda i: F.slice("words", F.greatest(i - reach, F.lit(0)) + 1, 2 * reach + 1)
+    candidates = F.concat(*(
+        F.transform(
+            F.coalesce(F.filter(starts(n), lambda i: is_known(gram_hash(i, n))), F.array().cast("array<int>")),
+            lambda i: F.struct(gram_hash(i, n).alias("print"), i.alias("place"), around(i).alias("stretch")),
+        )
+        for n in grams
+    ))
+    start = F.col("place") - F.col("at")
+    first = start - F.greatest(F.col("place") - reach, F.lit(0))
+    return (
+        texts.select("row", "doc_id", F.size("words").alias("n_words"), F.inline(candidates))
+        .join(broadcast_if_small(known), "print")
+        .where(start >= 0)
+        .where(F.slice("stretch", first + 1, F.size("passage")) == F.col("passage"))
+        .groupBy("row", "doc_id", "n_words", "passage")
+        .agg(F.collect_list(F.struct(start.alias("start"), (start + F.size("passage")).alias("end"))).alias("hits"))
+        .join(passages.withColumnRenamed("words", "passage"), "passage")
+        .select("row", "doc_id", "n_words", "hits", "items")
+    )
+
+
 def _windows(words: str, size: int) -> Column:
     """All sequences of ``size`` neighbouring elements; none if there are fewer elements."""
     places = F.sequence(F.lit(1), F.size(words) - size + 1)
