@@ -43,6 +43,41 @@ WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
 SELECT word, tokens FROM state ORDER BY word
 """
 
+# A long word, such as a ruler of equal signs or a DNA sequence, would take a round for nearly every byte.
+# Here a round contracts all places of its lowest rank, from the left and without overlaps.  It stops
+# where a new token and its neighbour form a token of still lower rank, which must go first.
+MERGE_LONG_WORDS = """
+WITH RECURSIVE state(word, tokens) USING KEY (word) AS (
+    SELECT word, tokens FROM new_words
+  UNION
+    (WITH pairs AS (
+        SELECT word, unnest(range(1, len(tokens))) AS pos, unnest(list_concat([NULL], tokens[:-3]))::BIGINT AS before,
+            unnest(tokens[:-2])::BIGINT << 32 | unnest(tokens[2:]) AS pair, unnest(list_concat(tokens[3:], [NULL])) AS after
+        FROM state WHERE len(tokens) > 1
+    ), lowest AS (
+        SELECT word, pos, merged, row_number() OVER (PARTITION BY word ORDER BY pos) AS nth,
+            ((before << 32) | merged) IN (FROM early) OR (merged::BIGINT << 32 | after) IN (FROM early)
+                OR (merged::BIGINT << 32 | merged) IN (FROM early) AS disturbs
+        FROM (FROM pairs JOIN merges USING (pair) QUALIFY merged = min(merged) OVER (PARTITION BY word))
+    ), ready AS (
+        FROM lowest QUALIFY nth <= coalesce(min(nth) FILTER (disturbs) OVER (PARTITION BY word), nth)
+    ), chosen AS (
+        FROM ready QUALIFY row_number() OVER (PARTITION BY word, pos - nth ORDER BY pos) % 2 = 1
+    ), changed AS (
+        SELECT word, pos, merged AS token FROM chosen UNION ALL SELECT word, pos + 1, NULL FROM chosen
+    ), present AS (
+        SELECT word, unnest(range(1, len(tokens) + 1)) AS pos, unnest(tokens) AS token
+        FROM state SEMI JOIN chosen USING (word)
+    )
+    SELECT word, list(coalesce(changed.token, present.token) ORDER BY pos)
+    FROM present LEFT JOIN changed USING (word, pos)
+    WHERE changed.pos IS NULL OR changed.token IS NOT NULL
+    GROUP BY word)
+)
+SELECT word, tokens FROM state ORDER BY word
+"""
+LONG_WORD_BYTES = 200
+
 # The pieces are strings with one character per byte.  One thread adds them up in sorted order.
 DECODE_TEXTS = """
 SELECT doc, string_agg(piece, '') AS text
@@ -114,6 +149,8 @@ class Coder:
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
         self._create("merges", pair=[m[0] for m in merges], merged=[m[1] for m in merges])
+        # Pairs that form a token of lower rank than one of their own halves.
+        self._create("early", pair=[pair for pair, rank in merges if rank < max(pair >> 32, pair & 0xFFFFFFFF)])
         pieces = [token.decode("latin-1") for token in self.ranks]
         self._create("vocabulary", id=list(self.ranks.values()), piece=pieces)
 
@@ -130,23 +167,28 @@ class Coder:
 
     def _learn(self, words: set[str]) -> None:
         """Find the tokens of new words: whole entries of the vocabulary directly, others by merging."""
-        merging = []
+        short, long = [], []
         for word in words:
-            rank = self.ranks.get(word.encode())
+            encoded = word.encode()
+            rank = self.ranks.get(encoded)
             if rank is None:
-                merging.append(word)
+                (long if len(encoded) > LONG_WORD_BYTES else short).append(word)
             else:
                 self.words[word] = rank.to_bytes(4, "little")
-        if not merging:
+        self._merge(short, MERGE_WORDS)
+        self._merge(long, MERGE_LONG_WORDS)
+
+    def _merge(self, words: list[str], statement: str) -> None:
+        if not words:
             return
-        encoded = [word.encode() for word in merging]
+        encoded = [word.encode() for word in words]
         ends = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
         tokens = pa.ListArray.from_arrays(ends, self.bytes[np.frombuffer(b"".join(encoded), np.uint8)])
-        self.sql.register("new_words", pa.table({"word": np.arange(len(merging)), "tokens": tokens}))
-        merged = self.sql.sql(MERGE_WORDS).to_arrow_table()["tokens"].combine_chunks()
+        self.sql.register("new_words", pa.table({"word": np.arange(len(words)), "tokens": tokens}))
+        merged = self.sql.sql(statement).to_arrow_table()["tokens"].combine_chunks()
         ids = merged.flatten().to_numpy().astype("<u4").tobytes()
         cuts = (4 * merged.offsets.to_numpy()).tolist()
-        self.words.update((w, ids[a:b]) for w, a, b in zip(merging, cuts, cuts[1:]))
+        self.words.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
     def decode(self, texts: pd.Series) -> list[bytes]:
         ids = np.frombuffer(b"".join(texts), dtype="<u4")

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import base64
 import os
+import random
+from functools import cache
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 
-from grantscope.llm.byte_bpe import SPLIT_PATTERN, decode, encode
+from grantscope.llm.byte_bpe import SPLIT_PATTERN, Coder, decode, encode
 from grantscope.sources.tables import read_table
 
 
@@ -19,19 +22,32 @@ def vocabulary() -> bytes:
         return file.read()
 
 
+@cache
+def library(vocabulary: bytes) -> tiktoken.Encoding:
+    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def test_ids_and_round_trip(spark, sf_small, vocabulary):
     odd = [(-1, None), (-2, ""), (-3, "  \n\n a b  c  "), (-4, "日本語 🙂 don't I'LL"), (-5, "x" * 500 + " " * 300),
            (-6, "<|endoftext|>"), (-7, "a\x00b\x1c c²½ ٣٤"), (-7, "the same id again")]
     docs = read_table(spark, sf_small, "documents").select("doc_id", "text")
     docs = docs.union(spark.createDataFrame(odd, docs.schema))
-    ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, vocabulary.splitlines())}
-    library = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    want = sorted((r.doc_id, library.encode_ordinary(r.text or ""), (r.text or "").encode()) for r in docs.collect())
+    want = sorted((r.doc_id, library(vocabulary).encode_ordinary(r.text or ""), (r.text or "").encode()) for r in docs.collect())
     found = decode(encode(docs, vocabulary), vocabulary).collect()
     got = sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist(), bytes(r.decoded)) for r in found)
     assert got == want
 
 
+def test_long_words(vocabulary):
+    # Made-up words of few letters, in which equal pairs overlap and merge in any order.
+    chance = random.Random(8)
+    words = ["".join(chance.choices(letters, k=chance.randint(201, 600))) for letters in ("ab", "the", "=-", "ACGT", "éa") for _ in range(40)]
+    words += ["=" * 300_001, "".join(chance.choices("ACGT", k=100_000)), "ha" * 5000 + "h"]
+    found = Coder(vocabulary).encode(pd.Series(words))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library(vocabulary).encode_ordinary(word) for word in words]
+
+
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, vocabulary), vocabulary).collect() == []
