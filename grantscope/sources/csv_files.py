@@ -111,10 +111,14 @@ def csv_records(files: DataFrame) -> DataFrame:
     )
     records = F.filter(F.split(F.array_join(pieces, '"'), _RECORD_END), lambda r: r != "")
     others = [c for c in files.columns if c != "body"]
-    split = files.select(*others, records.alias("records")).where(F.size("records") > 1)
-    return split.select(
-        *others, _fields(F.col("records")[0]).alias("names"), F.explode(F.expr("slice(records, 2, size(records))")).alias("record")
-    ).select(*others, "names", _fields(F.col("record")).alias("fields"))
+    split = files.select(*others, records.alias("records"))
+    # The header leaves the array first: a row for each record must not carry all records of the file.
+    headed = split.select(
+        *others, _fields(F.get("records", 0)).alias("names"), F.expr("slice(records, 2, size(records))").alias("records")
+    )
+    # Spark filters the input of a plain ``explode``, which would split every file a second time.
+    exploded = headed.select(*others, "names", F.explode_outer("records").alias("record")).where("record IS NOT NULL")
+    return exploded.select(*others, "names", _fields(F.col("record")).alias("fields"))
 
 
 def _fields(record: Column) -> Column:

@@ -50,6 +50,13 @@ def test_records(spark, odd_dir):
     assert sorted((r.i, tuple(r.names), tuple(r.fields)) for r in got.collect()) == sorted(want)
 
 
+def test_records_of_a_long_file(spark):
+    # Were every record to carry the whole file along, these would take some 40 GB.
+    body = "a;b\n" + "".join(f"{i};some text of a made-up record\n" for i in range(30_000))
+    got = csv_records(spark.createDataFrame([(body,)], "body string"))
+    assert got.selectExpr("count(*)", "sum(fields[0])", "min(names[1])").first() == (30_000, 29_999 * 15_000, "b")
+
+
 def test_curated_rows_do_not_depend_on_how_files_are_cut(spark, data_dir, scratch):
     files = read_table(spark, data_dir, "export_files").collect()
     tables = {"projects": [], "organizations": []}
