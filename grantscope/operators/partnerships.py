@@ -21,44 +21,52 @@ def continued_consortia(curated: DataFrame, before: str = "FP7", after: str = "H
     organisations in one order, they meet within the first ones of each, and only projects that do
     are compared.  Organisations that would pair up the fewest projects come first, which keeps
     those found in very many projects out of the search wherever others decide.
+
+    A project brings all its organisations to the places where it may meet others, and pairs are
+    compared right there.  So only pairs that are found move on, not all that were compared.
     """
-    rows = curated.where("part_id IS NOT NULL").where(F.col("framework").isin(before, after))
+    rows = curated.where("part_id IS NOT NULL AND proj_rcn IS NOT NULL").where(F.col("framework").isin(before, after))
     coordinates = F.coalesce(F.max(F.col("role") == "coordinator"), F.lit(False))
     members = rows.groupBy("framework", "proj_rcn", "part_id").agg(coordinates.alias("coordinates"))
     members = stored(members, "consortium-members")
 
     count_in = lambda framework: F.count_if(F.col("framework") == framework)
     pairings = members.groupBy("part_id").agg((count_in(before) * count_in(after)).alias("pairings"))
-    project = Window.partitionBy("framework", "proj_rcn")
-    ranked = (
+    consortia = stored(
         members.join(broadcast_if_small(pairings), "part_id")
-        .withColumn("place", F.row_number().over(project.orderBy("pairings", "part_id")))
-        .withColumn("size", F.count("*").over(project))
-    )
-    first = stored(
-        ranked.where("size > 1 AND pairings > 0 AND place <= size - greatest(2, ceil(size / 2)) + 1")
-        .select("framework", "proj_rcn", "part_id", "place", "size"),
-        "consortium-first-members",
-    )
-    side = lambda framework, name: first.where(F.col("framework") == framework).select(
-        "part_id", F.col("proj_rcn").alias(f"{name}_rcn"), F.col("size").alias(f"{name}_size"),
-        (F.col("size") - F.col("place")).alias(f"{name}_left"),
-    )
-    # From the first shared organisation on, enough others must be left on both sides.
-    candidates = (
-        side(before, "before").join(side(after, "after"), "part_id")
-        .where("3 * (1 + least(before_left, after_left)) >= before_size + after_size")
-        .select("before_rcn", "after_rcn", (F.col("before_size") + F.col("after_size")).alias("sizes"))
-        .distinct()
+        .groupBy("framework", "proj_rcn")
+        .agg(F.sort_array(F.collect_list(F.struct("pairings", "part_id", "coordinates"))).alias("members"))
+        .where(F.size("members") > 1),
+        "consortia",
     )
-    of = lambda framework, name: members.where(F.col("framework") == framework).select(
-        F.col("proj_rcn").alias(f"{name}_rcn"), "part_id", F.col("coordinates").alias(f"{name}_leads")
+    # The first members, each with the number of those after it; who is in one framework only meets nobody.
+    first = F.expr("""filter(
+        transform(
+            slice(members, 1, int(size(members) - greatest(2, ceil(size(members) / 2)) + 1)),
+            (m, i) -> struct(m.part_id, m.pairings, size(members) - i - 1 AS left)
+        ),
+        m -> m.pairings > 0
+    )""")
+    side = lambda framework, name: (
+        consortia.where(F.col("framework") == framework)
+        .select(
+            F.col("proj_rcn").alias(f"{name}_rcn"), F.col("members.part_id").alias(name),
+            F.expr("filter(members, m -> m.coordinates).part_id").alias(f"{name}_leads"), F.explode(first).alias("first"),
+        )
+        .select(f"{name}_rcn", name, f"{name}_leads", "first.part_id", F.col("first.left").alias(f"{name}_left"))
     )
+    sizes = F.size("before") + F.size("after")
     return (
-        candidates.join(of(before, "before"), "before_rcn").join(of(after, "after"), ["after_rcn", "part_id"])
-        .groupBy("before_rcn", "after_rcn", "sizes")
-        .agg(F.count("*").alias("n_shared"), F.max(F.expr("before_leads AND after_leads")).alias("same_coordinator"))
+        side(before, "before").join(side(after, "after"), "part_id")
+        # From the first shared organisation on, enough others must be left on both sides.
+        .where(3 * (1 + F.least("before_left", "after_left")) >= sizes)
+        .select(
+            "before_rcn", "after_rcn", sizes.alias("sizes"),
+            F.size(F.array_intersect("before", "after")).cast("long").alias("n_shared"),
+            F.arrays_overlap("before_leads", "after_leads").alias("same_coordinator"),
+        )
         .where("n_shared >= 2 AND 3 * n_shared >= sizes")
+        .distinct()
         .select(
             "before_rcn", "after_rcn", "n_shared",
             (F.col("n_shared") / (F.col("sizes") - F.col("n_shared"))).alias("similarity"), "same_coordinator",

@@ -45,6 +45,12 @@ def test_continued_consortia(spark, seed):
     assert len(found) == len(want) > 50 and {tuple(r) for r in found} == want
 
 
+def test_compared_consortia_are_not_joined_again(spark):
+    found = continued_consortia(spark.createDataFrame(made_up_rows(1), SCHEMA))
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join Inner") == 1
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_partner_suggestions(spark, seed):
     rows = made_up_rows(seed)
