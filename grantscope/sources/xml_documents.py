@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 from grantscope.functions.parsing import lenient_date, parse_decimal_point
 from grantscope.schemas import XML_PROJECT_COLUMNS, XML_ROW_COLUMNS
 
+# With Spark's usual settings a share is 128 MB or 30 small files, so a task reads 2 GB at most.
+SHARES_PER_TASK = 16
+
 _TEXT = T.ArrayType(T.StringType())
 _CORRUPT = "_corrupt_body"
 
@@ -72,12 +75,18 @@ _SECTION = r"<!--(?s:.*?)-->|<!\[CDATA\[(?s:.*?)\]\]>"
 
 
 def read_xml_folder(spark: SparkSession, path: str, source: str) -> DataFrame:
-    """One row per file of a folder: its name, the given source tag and the whole text."""
-    return spark.read.text(path, wholetext=True).select(
+    """One row per file of a folder: its name, the given source tag and the whole text.
+
+    Files are read as they are, not unpacked.  Spark gives a task some 30 small files at most; here it
+    takes several such shares, so that millions of files do not make as many tasks and output files.
+    """
+    files = spark.read.format("binaryFile").load(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.lit(source).alias("source"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
+    shares = files.rdd.getNumPartitions()
+    return files.coalesce(max(shares // SHARES_PER_TASK, 2 * spark.sparkContext.defaultParallelism))
 
 
 def file_manifest(docs: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ import pytest
 from grantscope.plans import batch
 from grantscope.plans.pipeline import import_xml_folders
 from grantscope.sources.xml_documents import (
-    organisation_rows, parse_documents, project_fields, rejected_documents,
+    organisation_rows, parse_documents, project_fields, read_xml_folder, rejected_documents,
 )
 from tests.comparison import rows_bag
 
@@ -202,6 +202,23 @@ def test_folders_of_files(spark, scratch):
     assert (nothing["rows"].count(), nothing["rejects"].count()) == (0, 1)
 
 
+def test_small_files_share_tasks(spark, scratch):
+    for i in range(800):
+        with open(f"{scratch}/{i}.xml", "w", encoding="utf-8") as f:
+            f.write(f"<project>{i} é</project>")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    # As if there were many more files: each is a share of its own.
+    spark.conf.set(setting, "1b")
+    try:
+        docs = read_xml_folder(spark, scratch, "fp7")
+        assert docs.rdd.getNumPartitions() == max(800 // 16, 2 * spark.sparkContext.defaultParallelism)
+        want = {(f"{i}.xml", "fp7", f"<project>{i} é</project>") for i in range(800)}
+        assert {tuple(r) for r in docs.collect()} == want
+    finally:
+        spark.conf.set(setting, before)
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_stored_documents_match_brute_force(spark, folder):
     from tests.conftest import data_root
