@@ -8,6 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,16 +123,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     letter is ``und`` with score 0, and so is every text if nothing was learned.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [model.predict(text or "") for text in batch["text"]]
-            yield pd.DataFrame({
-                "doc_id": batch["doc_id"],
-                "lang_pred": [lang for lang, _ in found],
-                "score": [score for _, score in found],
-            })
+            # One text at a time becomes a Python string; a whole batch of them takes much memory.
+            found = [model.predict(text.as_py() or "") for text in batch["text"]]
+            langs, scores = pa.array([lang for lang, _ in found], pa.string()), pa.array([score for _, score in found], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], langs, scores], ["doc_id", "lang_pred", "score"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(
+    return docs.select("doc_id", "text").mapInArrow(
         rows, f"doc_id {id_type}, lang_pred string, score double"
     )
