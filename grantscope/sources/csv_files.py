@@ -8,10 +8,13 @@ text only, or nothing at all.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import io
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from grantscope.functions.formatting import MISSING_TEXT, export_text
 from grantscope.functions.parsing import EMPTY_OR_NA, clean_text, parse_decimal_comma
@@ -84,6 +87,8 @@ def read_typed_csv(
 
 # Marks for the ends of records and fields: code points that no text may use as characters.
 _RECORD_END, _FIELD_END = "\uffff", "\ufffe"
+# Long files are split into records in parts of about this size.
+PART_BYTES = 256 * 1024
 
 
 def read_csv_texts(spark: SparkSession, path: str, **labels: str) -> DataFrame:
@@ -95,30 +100,70 @@ def read_csv_texts(spark: SparkSession, path: str, **labels: str) -> DataFrame:
     )
 
 
-def csv_records(files: DataFrame) -> DataFrame:
+def csv_parts(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
+    """Cut whole files into parts of whole records: replaces ``body`` by ``header`` and ``part``.
+
+    ``header`` is the file's first record.  A part has about ``part_bytes``, or one longer record, so a
+    long file neither fills a task's memory nor keeps one task busy while others wait.
+    """
+    others = [f for f in files.schema.fields if f.name != "body"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                body = row["body"][0].as_buffer() or b""
+                parts = _whole_records(io.BufferedReader(pa.BufferReader(body)), part_bytes)
+                header = next(parts, None)
+                for part in parts:
+                    texts = [pa.array([text]).cast(pa.string()) for text in (header, part)]
+                    yield pa.RecordBatch.from_arrays([*(row[f.name] for f in others), *texts], schema.names)
+
+    schema = StructType([*others, StructField("header", StringType()), StructField("part", StringType())])
+    return files.select(*[f.name for f in others], "body").mapInArrow(cut, schema).hint("rebalance")
+
+
+def _whole_records(lines: Iterable[bytes], part_bytes: int) -> Iterator[bytes]:
+    """Join lines to the first record, without empty lines before it, and then to parts of records."""
+    found, size, quotes, enough = [], 0, 0, 1
+    for line in lines:
+        if enough == 1 and not found and not line.removeprefix(BYTE_ORDER_MARK.encode()).strip(b"\r\n"):
+            continue
+        found.append(line)
+        size += len(line)
+        quotes += line.count(b'"')
+        # After an odd number of quotes the line break belongs to a field.
+        if size >= enough and quotes % 2 == 0:
+            yield b"".join(found)
+            found, size, enough = [], 0, part_bytes
+    if found:
+        yield b"".join(found)
+
+
+def csv_records(files: DataFrame, part_bytes: int = PART_BYTES) -> DataFrame:
     """Split whole ';' files into records: replaces ``body`` by ``names`` and ``fields``, both arrays.
 
     ``names`` is the file's own header, so files may order their columns differently.  Text between
     quotes is taken as it is, line breaks included; doubled quotes stand for one.  Lines end in LF or
     CR LF, a byte-order mark may come first, and empty lines are skipped.
     """
+    others = [c for c in files.columns if c != "body"]
+    header = F.get(_records(F.ltrim("header", F.lit(BYTE_ORDER_MARK))), 0)
+    split = csv_parts(files, part_bytes).select(*others, _fields(header).alias("names"), _records(F.col("part")).alias("records"))
+    # Spark filters the input of a plain ``explode``, which would split every part a second time.
+    exploded = split.select(*others, "names", F.explode_outer("records").alias("record")).where("record IS NOT NULL")
+    return exploded.select(*others, "names", _fields(F.col("record")).alias("fields"))
+
+
+def _records(text: Column) -> Column:
     # Every second piece between quotes is quoted text: only the others hold marks of structure.
     pieces = F.transform(
-        F.split(F.ltrim("body", F.lit(BYTE_ORDER_MARK)), '"'),
+        F.split(text, '"'),
         lambda piece, i: F.when(i % 2 == 1, piece).otherwise(
             F.replace(F.regexp_replace(piece, "\r?\n", _RECORD_END), F.lit(";"), F.lit(_FIELD_END))
         ),
     )
-    records = F.filter(F.split(F.array_join(pieces, '"'), _RECORD_END), lambda r: r != "")
-    others = [c for c in files.columns if c != "body"]
-    split = files.select(*others, records.alias("records"))
-    # The header leaves the array first: a row for each record must not carry all records of the file.
-    headed = split.select(
-        *others, _fields(F.get("records", 0)).alias("names"), F.expr("slice(records, 2, size(records))").alias("records")
-    )
-    # Spark filters the input of a plain ``explode``, which would split every file a second time.
-    exploded = headed.select(*others, "names", F.explode_outer("records").alias("record")).where("record IS NOT NULL")
-    return exploded.select(*others, "names", _fields(F.col("record")).alias("fields"))
+    return F.filter(F.split(F.array_join(pieces, '"'), _RECORD_END), lambda r: r != "")
 
 
 def _fields(record: Column) -> Column:

@@ -10,7 +10,7 @@ import pytest
 
 from grantscope.operators import building
 from grantscope.plans import batch, inputs, pipeline
-from grantscope.sources.csv_files import csv_records, read_csv_texts
+from grantscope.sources.csv_files import csv_parts, csv_records, read_csv_texts
 from grantscope.sources.exports import participants_from_csv, projects_from_csv, typed_participants, typed_projects
 from grantscope.sources.tables import read_table
 from tests.comparison import rows_bag
@@ -57,6 +57,18 @@ def test_records_of_a_long_file(spark):
     assert got.selectExpr("count(*)", "sum(fields[0])", "min(names[1])").first() == (30_000, 29_999 * 15_000, "b")
 
 
+@pytest.mark.parametrize("part_bytes", [1, 30])
+def test_long_files_are_split_in_parts(spark, odd_dir, part_bytes):
+    bodies = ODD + ['\n\r\n"a\n""b";c\n\n1;"2\n\n3"\n4;5', *(r.body for r in read_table(spark, odd_dir, "export_files").collect())]
+    files = spark.createDataFrame([*enumerate(bodies), (-1, None)], "i int, body string")
+    records = [(i, *record) for i, body in enumerate(bodies) if body.strip("﻿") for record in parsed(body)]
+    longest = max(len(";".join(f'"{field}"' for field in fields).encode()) for _, _, fields in records)
+    parts = csv_parts(files, part_bytes)
+    assert parts.count() > len(bodies) and parts.selectExpr("max(octet_length(part))").first()[0] < part_bytes + 2 * longest
+    got = csv_records(files, part_bytes).collect()
+    assert sorted((r.i, tuple(r.names), tuple(r.fields)) for r in got) == sorted(records)
+
+
 def test_curated_rows_do_not_depend_on_how_files_are_cut(spark, data_dir, scratch):
     files = read_table(spark, data_dir, "export_files").collect()
     tables = {"projects": [], "organizations": []}
