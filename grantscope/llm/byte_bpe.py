@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import base64
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import chain
 
 import duckdb
 import numpy as np
-import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame
 SPLIT_PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-# Texts are handled in blocks of about this many characters, and a worker remembers the tokens of
+# Texts are handled in blocks of about this many bytes, and a worker remembers the tokens of
 # this many distinct words.  Both bound memory and change no result.
-BLOCK_CHARACTERS = 1_000_000
+BLOCK_BYTES = 1_000_000
 REMEMBERED_WORDS = 400_000
 
 # Every word starts with one token per byte.  Each round joins neighbouring tokens with the merge
@@ -94,37 +95,42 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
     ``docs``.  A null text counts as empty.
     """
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            texts = batch["text"].fillna("")
-            for block in _blocks(texts.str.len()):
-                ids = _coder(vocabulary).encode(texts.iloc[block])
-                yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[block], "ids": ids})
+    def encoded(block: pa.RecordBatch) -> pa.RecordBatch:
+        ids = _coder(vocabulary).encode(block["text"].fill_null("").to_pylist())
+        return pa.RecordBatch.from_arrays([block["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInPandas(rows, f"doc_id {id_type}, ids binary")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: map(encoded, _blocks(batches, "text")), f"doc_id {id_type}, ids binary"
+    )
 
 
 def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
     """Add ``decoded``, the bytes that the ``ids`` of each row stand for, to ``tokens(doc_id, ids)``."""
 
-    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for block in _blocks(batch["ids"].map(len)):
-                part = batch.iloc[block]
-                yield part.assign(decoded=_coder(vocabulary).decode(part["ids"]))
+    def decoded(block: pa.RecordBatch) -> pa.RecordBatch:
+        texts = _coder(vocabulary).decode(block["ids"].to_pylist())
+        return block.append_column("decoded", pa.array(texts, pa.binary()))
 
     id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInPandas(
-        rows, f"doc_id {id_type}, ids binary, decoded binary"
+    return tokens.select("doc_id", "ids").mapInArrow(
+        lambda batches: map(decoded, _blocks(batches, "ids")), f"doc_id {id_type}, ids binary, decoded binary"
     )
 
 
-def _blocks(sizes: pd.Series) -> Iterator[slice]:
-    """Neighbouring rows of about ``BLOCK_CHARACTERS`` in all, or one longer row."""
-    number = (sizes.cumsum() // BLOCK_CHARACTERS).to_numpy()
-    cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
-    return (slice(a, b) for a, b in zip(cuts, cuts[1:]) if b > a)
+def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows with about ``BLOCK_BYTES`` of ``column`` in all, or one longer row.
+
+    Only a block's values become Python objects, and no batch is held while the next one arrives.
+    """
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        sizes = pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False)
+        number = sizes.cumsum(dtype=np.int64) // BLOCK_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(number)) + 1).tolist(), len(number)]
+        return (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if b > a)
+
+    return chain.from_iterable(map(cut, batches))
 
 
 @cache
@@ -158,7 +164,7 @@ class Coder:
         self.sql.register("given", pa.table(columns))
         self.sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
 
-    def encode(self, texts: pd.Series) -> list[bytes]:
+    def encode(self, texts: Iterable[str]) -> list[bytes]:
         split = [self.pattern.findall(text) for text in texts]
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
@@ -190,9 +196,9 @@ class Coder:
         cuts = (4 * merged.offsets.to_numpy()).tolist()
         self.words.update((w, ids[a:b]) for w, a, b in zip(words, cuts, cuts[1:]))
 
-    def decode(self, texts: pd.Series) -> list[bytes]:
+    def decode(self, texts: list[bytes]) -> list[bytes]:
         ids = np.frombuffer(b"".join(texts), dtype="<u4")
-        doc = np.repeat(np.arange(len(texts)), texts.map(len) // 4)
+        doc = np.repeat(np.arange(len(texts)), [len(text) // 4 for text in texts])
         self.sql.register("tokens", pa.table({"doc": doc, "pos": np.arange(len(ids)), "id": ids}))
         decoded = dict(self.sql.sql(DECODE_TEXTS).fetchall())
         return [decoded.get(i, "").encode("latin-1") for i in range(len(texts))]

@@ -9,10 +9,11 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 import tiktoken
 
-from grantscope.llm.byte_bpe import SPLIT_PATTERN, Coder, decode, encode
+from grantscope.llm.byte_bpe import BLOCK_BYTES, SPLIT_PATTERN, Coder, _blocks, decode, encode
 from grantscope.sources.tables import read_table
 
 
@@ -51,3 +52,17 @@ def test_long_words(vocabulary):
 def test_empty_table(spark, vocabulary):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert decode(encode(docs, vocabulary), vocabulary).collect() == []
+
+
+def test_batches_do_not_pile_up():
+    held = []
+
+    def batches():
+        for _ in range(3):
+            held.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"text": [None, *["made-up text " * 1000] * 1000]})
+
+    blocks = list(map(lambda block: (block.num_rows, block.nbytes), _blocks(batches(), "text")))
+    assert sum(rows for rows, _ in blocks) == 3003
+    assert max(size for _, size in blocks) < 1.1 * BLOCK_BYTES
+    assert max(held) - held[0] < BLOCK_BYTES
