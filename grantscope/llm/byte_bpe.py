@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, cached_property
 from itertools import chain
 
 import duckdb
@@ -99,10 +99,12 @@ def encode(docs: DataFrame, vocabulary: bytes) -> DataFrame:
         ids = _coder(vocabulary).encode(block["text"].fill_null("").to_pylist())
         return pa.RecordBatch.from_arrays([block["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _coder(vocabulary):
+            yield from map(encoded, _blocks(batches, "text"))
+
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        lambda batches: map(encoded, _blocks(batches, "text")), f"doc_id {id_type}, ids binary"
-    )
+    return docs.select("doc_id", "text").mapInArrow(rows, f"doc_id {id_type}, ids binary")
 
 
 def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
@@ -112,10 +114,12 @@ def decode(tokens: DataFrame, vocabulary: bytes) -> DataFrame:
         texts = _coder(vocabulary).decode(block["ids"].to_pylist())
         return block.append_column("decoded", pa.array(texts, pa.binary()))
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with _coder(vocabulary):
+            yield from map(decoded, _blocks(batches, "ids"))
+
     id_type = tokens.schema["doc_id"].dataType.simpleString()
-    return tokens.select("doc_id", "ids").mapInArrow(
-        lambda batches: map(decoded, _blocks(batches, "ids")), f"doc_id {id_type}, ids binary, decoded binary"
-    )
+    return tokens.select("doc_id", "ids").mapInArrow(rows, f"doc_id {id_type}, ids binary, decoded binary")
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
@@ -139,7 +143,11 @@ def _coder(vocabulary: bytes) -> Coder:
 
 
 class Coder:
-    """An in-memory database with the vocabulary and its merges, and the words seen so far."""
+    """An in-memory database with the vocabulary and its merges, and the words seen so far.
+
+    Leaving its context closes the database, which else keeps the memory of its largest query for as
+    long as the worker lives.  The next query opens it anew.
+    """
 
     def __init__(self, vocabulary: bytes):
         lines = (line.split() for line in vocabulary.splitlines() if line)
@@ -147,22 +155,36 @@ class Coder:
         self.bytes = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.words: dict[str, bytes] = {}
         self.pattern = regex.compile(SPLIT_PATTERN)
-        self.sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
         merges = [
             (self.ranks[token[:i]] << 32 | self.ranks[token[i:]], rank)
             for token, rank in self.ranks.items()
             for i in range(1, len(token))
             if token[:i] in self.ranks and token[i:] in self.ranks
         ]
-        self._create("merges", pair=[m[0] for m in merges], merged=[m[1] for m in merges])
         # Pairs that form a token of lower rank than one of their own halves.
-        self._create("early", pair=[pair for pair, rank in merges if rank < max(pair >> 32, pair & 0xFFFFFFFF)])
+        early = [pair for pair, rank in merges if rank < max(pair >> 32, pair & 0xFFFFFFFF)]
         pieces = [token.decode("latin-1") for token in self.ranks]
-        self._create("vocabulary", id=list(self.ranks.values()), piece=pieces)
-
-    def _create(self, name: str, **columns: list) -> None:
-        self.sql.register("given", pa.table(columns))
-        self.sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        self.tables = {
+            "merges": pa.table({"pair": [m[0] for m in merges], "merged": [m[1] for m in merges]}),
+            "early": pa.table({"pair": early}),
+            "vocabulary": pa.table({"id": list(self.ranks.values()), "piece": pieces}),
+        }
+
+    @cached_property
+    def sql(self) -> duckdb.DuckDBPyConnection:
+        sql = duckdb.connect(config={"threads": 1, "memory_limit": "300MB"})
+        for name, table in self.tables.items():
+            sql.register("given", table)
+            sql.execute(f"CREATE TABLE {name} AS SELECT * FROM given")
+        return sql
+
+    def __enter__(self) -> Coder:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        if "sql" in self.__dict__:
+            self.sql.close()
+            del self.sql
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         split = [self.pattern.findall(text) for text in texts]

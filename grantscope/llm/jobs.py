@@ -16,7 +16,7 @@ from grantscope.llm.secrets import RULES, secrets
 from grantscope.llm.simhash import near_duplicate_documents
 from grantscope.llm.token_files import read_token_files, write_token_files
 from grantscope.llm.whitening import whiten
-from grantscope.session import run_folder
+from grantscope.session import run_folder, stored
 from grantscope.sources.tables import read_table
 
 
@@ -69,7 +69,12 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_digests(docs: DataFrame, vocabulary: bytes) -> DataFrame:
-    tokens = byte_bpe.decode(byte_bpe.encode(docs, vocabulary), vocabulary)
+    """Encode ``docs(doc_id, text)``, store the ids, and decode what was stored.
+
+    In one pass, every task would keep two Python workers busy, each with a vocabulary and words of its own.
+    """
+    ids = stored(byte_bpe.encode(docs, vocabulary), "token-ids")
+    tokens = byte_bpe.decode(ids, vocabulary)
     return tokens.select(
         "doc_id",
         F.expr("octet_length(ids) div 4").alias("n_tokens"),

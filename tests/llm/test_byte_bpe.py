@@ -7,6 +7,7 @@ import os
 import random
 from functools import cache
 
+import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -14,6 +15,7 @@ import pytest
 import tiktoken
 
 from grantscope.llm.byte_bpe import BLOCK_BYTES, SPLIT_PATTERN, Coder, _blocks, decode, encode
+from grantscope.llm.jobs import token_digests
 from grantscope.sources.tables import read_table
 
 
@@ -54,6 +56,25 @@ def test_empty_table(spark, vocabulary):
     assert decode(encode(docs, vocabulary), vocabulary).collect() == []
 
 
+def test_tasks_keep_one_worker_busy(spark, vocabulary):
+    docs = spark.createDataFrame([(1, "a text")], "doc_id long, text string")
+    digests = token_digests(docs, vocabulary)
+    plan = digests._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+    assert [row.n_tokens for row in digests.collect()] == [2]
+
+
+def test_database_is_closed_between_tasks(vocabulary):
+    coder = Coder(vocabulary)
+    for text in ("qzxv jkqw", "wvxq zzkj"):
+        with coder:
+            ids = coder.encode([text])
+            database = coder.sql
+            assert coder.decode(ids) == [text.encode()]
+        with pytest.raises(duckdb.ConnectionException):
+            database.execute("SELECT 1")
+
+
 def test_batches_do_not_pile_up():
     held = []
 
