@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
-from tokenizers import Tokenizer
+from tokenizers import AddedToken, Tokenizer
 
 from grantscope.llm.samples import bounded_sample
 from grantscope.session import broadcast_if_small
@@ -24,6 +25,7 @@ BLOCK_IDS = 1_000_000
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 * 1024
 # A worker remembers the ids of this many words; the bound changes no result.
 REMEMBERED_WORDS = 500_000
+WORDS_AT_ONCE = 10_000
 
 BLOCK = (
     "partition int, block int, dictionary string, first_doc long, last_doc long, n_ids long, "
@@ -37,20 +39,33 @@ class WordEncoder:
     def __init__(self, definition: str, end_id: int):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        # No word holds a line feed.  As a token of its own, it parts words that are encoded in one call.
+        self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        self.line_feed = self.tokenizer.token_to_id("\n")
         self.end = np.array([end_id], dtype="<u4").tobytes()
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
         # Other white space stays inside a word, where the tokenizer treats it as it always does.
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        new = list(set().union(*split) - self.words.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.words.update((w, np.array(e.ids, dtype="<u4").tobytes()) for w, e in zip(new, encoded))
+        # Words that are met again stay; only those not met for long are forgotten.
+        if len(self.words) > REMEMBERED_WORDS // 2:
+            self.older, self.words = self.words, {}
+        missing = set().union(*split).difference(self.words)
+        self.words.update({word: self.older[word] for word in missing if word in self.older})
+        for new in batched(missing.difference(self.words), WORDS_AT_ONCE):
+            self._learn(new)
         return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
 
+    def _learn(self, new: tuple[str, ...]) -> None:
+        encoded = self.tokenizer.encode_batch_fast(["\n".join(new)], add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, dtype="<u4")
+        ends, content = 4 * np.flatnonzero(ids == self.line_feed), ids.tobytes()
+        starts, ends = [0, *(ends + 4).tolist()], [*ends.tolist(), len(content)]
+        self.words.update((word, content[a:b]) for word, a, b in zip(new, starts, ends, strict=True))
+
 
 @cache
 def _encoder(definition: str, end_id: int) -> WordEncoder:

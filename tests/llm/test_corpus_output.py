@@ -36,6 +36,25 @@ def test_token_files_hold_every_document(spark, sf_small, scratch, monkeypatch):
     assert read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_words_met_again_are_encoded_once(monkeypatch):
+    monkeypatch.setattr(token_files, "REMEMBERED_WORDS", 8)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        encoder = token_files.WordEncoder(file.read(), 1)
+    tokenizer, encoded = encoder.tokenizer, []
+
+    class Recorder:
+        def encode_batch_fast(self, texts: list[str], **options: bool) -> list:
+            encoded.extend(word for text in texts for word in text.split("\n"))
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    for i in range(20):
+        text = f"common new{i} don't,  other{i}"
+        want = [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == want
+    assert encoded.count("common") == 1
+
+
 def test_grades_of_unseen_texts(spark):
     # Made-up texts: the grade shows in one word, among words that tell nothing.
     rng = np.random.default_rng(5)
