@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 from hashlib import sha256
-from itertools import batched
+from string import punctuation
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +28,7 @@ BLOCK_IDS = 1_000_000
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 4096, 64 * 1024
 # A worker remembers the ids of this many words; the bound changes no result.
 REMEMBERED_WORDS = 500_000
-WORDS_AT_ONCE = 10_000
+WORDS_AT_ONCE, CHARACTERS_AT_ONCE = 10_000, 8_000_000
 
 BLOCK = (
     "partition int, block int, dictionary string, first_doc long, last_doc long, n_ids long, "
@@ -43,28 +46,46 @@ class WordEncoder:
         self.tokenizer.add_tokens([AddedToken("\n", normalized=False)])
         self.line_feed = self.tokenizer.token_to_id("\n")
         self.end = np.array([end_id], dtype="<u4").tobytes()
-        self.words: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        # A space between a letter and punctuation that the tokenizer parts from it anyway changes no token, and
+        # leaves fewer different words.  Other letters than these may become a letter and an accent of its own,
+        # which belongs to the punctuation.
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str
+        parted = [c for c in punctuation if all(pieces(f"a{c}{after}")[0] == pieces("a")[0] for after in ("", "b", c))]
+        self.word_end = f"([A-Za-zÀ-ÖØ-öø-ÿ])([\\n{re.escape(''.join(parted))}])"
+        # Remembered words, those met last in front, and the ids of each.
+        self.words, self.ids = pa.array([], pa.string()), pa.array([], pa.large_binary())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and the end id, as little-endian unsigned 32-bit integers."""
         # Other white space stays inside a word, where the tokenizer treats it as it always does.
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        # Words that are met again stay; only those not met for long are forgotten.
-        if len(self.words) > REMEMBERED_WORDS // 2:
-            self.older, self.words = self.words, {}
-        missing = set().union(*split).difference(self.words)
-        self.words.update({word: self.older[word] for word in missing if word in self.older})
-        for new in batched(missing.difference(self.words), WORDS_AT_ONCE):
-            self._learn(new)
-        return [b"".join(map(self.words.__getitem__, words)) + self.end for words in split]
-
-    def _learn(self, new: tuple[str, ...]) -> None:
-        encoded = self.tokenizer.encode_batch_fast(["\n".join(new)], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids, dtype="<u4")
-        ends, content = 4 * np.flatnonzero(ids == self.line_feed), ids.tobytes()
-        starts, ends = [0, *(ends + 4).tolist()], [*ends.tolist(), len(content)]
-        self.words.update((word, content[a:b]) for word, a, b in zip(new, starts, ends, strict=True))
+        spaced = pc.replace_substring(pa.array(texts, pa.string()), "\n", " ")
+        split = pc.split_pattern(pc.replace_substring_regex(spaced, self.word_end, r"\1 \2"), " ")
+        met = split.flatten().dictionary_encode()
+        words, known = met.dictionary, pc.index_in(met.dictionary, value_set=self.words)
+        new = known.is_null()
+        ids = pc.replace_with_mask(self.ids.take(known), new, self._encoded(words.filter(new)))
+        self._remember(words, ids)
+        of_texts = pa.LargeListArray.from_arrays(split.offsets.cast("int64"), ids.take(met.indices))
+        return [own + self.end for own in pc.binary_join(of_texts, pa.scalar(b"", ids.type)).to_pylist()]
+
+    def _encoded(self, words: pa.Array) -> pa.Array:
+        found = [pa.array([], pa.large_binary())]
+        for start in range(0, len(words), WORDS_AT_ONCE):
+            text = "\n".join(words[start : start + WORDS_AT_ONCE].to_pylist())
+            ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+            parted = ids == self.line_feed
+            # Without the line feeds, each word ends where the next one starts.
+            ends = np.flatnonzero(parted) - np.arange(np.count_nonzero(parted))
+            offsets = 4 * np.array([0, *ends, len(ids) - len(ends)], dtype="int64")
+            content = [None, pa.py_buffer(offsets), pa.py_buffer(ids[~parted])]
+            found.append(pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, content))
+        return pa.concat_arrays(found)
+
+    def _remember(self, words: pa.Array, ids: pa.Array) -> None:
+        older = pc.invert(pc.is_in(self.words, value_set=words))
+        room = max(0, REMEMBERED_WORDS - len(words))
+        self.words = pa.concat_arrays([words, self.words.filter(older)[:room]])
+        self.ids = pa.concat_arrays([ids, self.ids.filter(older)[:room]])
 
 
 @cache
@@ -119,10 +140,10 @@ def write_token_files(docs: DataFrame, path: str, definition: str, end_id: int =
             return pd.DataFrame([row], columns=[c.split()[0] for c in BLOCK.split(", ")])
 
         for batch in batches:
-            texts = batch["text"].fillna("").tolist()
-            for start in range(0, len(texts), 200):
-                ids = _encoder(definition, end_id).encode(texts[start : start + 200])
-                for doc_id, own in zip(batch["doc_id"].iloc[start : start + 200], ids):
+            batch["text"] = batch["text"].fillna("")
+            for _, part in batch.groupby(batch["text"].str.len().cumsum() // CHARACTERS_AT_ONCE):
+                ids = _encoder(definition, end_id).encode(part["text"].tolist())
+                for doc_id, own in zip(part["doc_id"], ids):
                     doc_ids.append(doc_id), counts.append(len(own) // 4), frames.append(compressor.compress(own))
                     size += counts[-1]
                     if size >= BLOCK_IDS:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 from collections import defaultdict
 
@@ -55,6 +56,22 @@ def test_words_met_again_are_encoded_once(monkeypatch):
     assert encoded.count("common") == 1
 
 
+def test_punctuation_makes_no_new_words():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")) as file:
+        definition = json.load(file)
+    # Made-up text: accents of their own, letters that normalizing takes apart, and punctuation next to them.
+    odd = "İ, \u0958. e\u0301! H\u0331; a<\u0338 b=\u0338, ñ.» it's, x'y o'sd' a\u00a0,b 3,4 z_1 \r,\t. ß-ß <|endoftext|>,"
+    texts = ["stone stone, stone. stone;stone", odd, "", "stone!!! ,stone\n, stone?"]
+    by_space = {"type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, definition["pre_tokenizer"]["pretokenizers"][1]]}
+    for pre_tokenizer, stones in ((definition["pre_tokenizer"], 3), (by_space, 7)):
+        own = json.dumps(definition | {"pre_tokenizer": pre_tokenizer})
+        encoder, tokenizer = token_files.WordEncoder(own, 1), Tokenizer.from_str(own)
+        tokenizer.encode_special_tokens = True
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1]
+        assert sum("stone" in str(word) for word in encoder.words) == stones
+
+
 def test_grades_of_unseen_texts(spark):
     # Made-up texts: the grade shows in one word, among words that tell nothing.
     rng = np.random.default_rng(5)
